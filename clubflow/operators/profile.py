@@ -46,8 +46,17 @@ def value_text(c: Column) -> Column:
     return c.cast("string")
 
 
+def sketch_input(c: Column, dt: T.DataType) -> Column:
+    """The value as a type the HLL sketch accepts (text, integer or binary), distinct-preserving."""
+    if isinstance(dt, (T.StringType, T.IntegerType, T.LongType, T.BinaryType)):
+        return c
+    if isinstance(dt, (T.ByteType, T.ShortType)):
+        return c.cast("int")
+    return c.cast("string")
+
+
 def _profile_batch(
-    df: DataFrame, table_name: str, fields: list[T.StructField], distinct: str, rsd: float
+    df: DataFrame, table_name: str, fields: list[T.StructField], distinct: str, lg_k: int
 ) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
@@ -58,7 +67,7 @@ def _profile_batch(
         if distinct == "exact":
             d = F.count_distinct(c)
         else:
-            d = F.approx_count_distinct(c, rsd)
+            d = F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(c, f.dataType), lg_k))
         aggs += [F.count(c).alias(f"__n{i}"), d.alias(f"__d{i}")]
         if has_range(f.dataType):
             aggs += [value_text(F.min(c)).alias(f"__lo{i}"), value_text(F.max(c)).alias(f"__hi{i}")]
@@ -89,20 +98,21 @@ def profile_table(
     table_name: str,
     *,
     distinct: str = "exact",
-    rsd: float = 0.01,
+    lg_k: int = 14,
     batch_size: int = 64,
 ) -> DataFrame:
     """One profile row per column of ``df``, in column order.
 
     ``distinct`` is ``exact`` (``distinct_count``) or ``approx``
-    (``distinct_estimate``, HyperLogLog++ with relative standard deviation
-    ``rsd``; the default 1% keeps the error under 5% with a wide margin).
+    (``distinct_estimate``): a mergeable HyperLogLog sketch per column with
+    ``2**lg_k`` buckets. At the default 14 the relative standard error is about
+    0.8% and a sketch is under 16 KB; small counts are kept exactly.
     """
     if distinct not in ("exact", "approx"):
         raise ValueError(f"distinct must be 'exact' or 'approx', not {distinct!r}")
     fields = list(df.schema.fields)
     batches = [fields[i : i + batch_size] for i in range(0, len(fields), batch_size)]
-    parts = [_profile_batch(df, table_name, b, distinct, rsd) for b in batches]
+    parts = [_profile_batch(df, table_name, b, distinct, lg_k) for b in batches]
     return reduce(DataFrame.unionByName, parts)
 
 

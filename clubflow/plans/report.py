@@ -195,3 +195,19 @@ def referral_monthly_outcomes(
         "referral_month", F.date_format("referral_at", "yyyy-MM")
     )
     return _verdict_counts(report, "referrer_homeclub", "referral_month")
+
+
+def csv_sink_report(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, path: str | None = None
+) -> DataFrame:
+    """Write the report as header CSV files and return them read back with the report schema.
+
+    Without ``path`` the files go to a fresh folder under the session's
+    checkpoint root.
+    """
+    from clubflow.session import scratch_dir
+    from clubflow.sources.csv_io import read_csv
+
+    out = path or scratch_dir(spark, "report-csv")
+    write_report(referral_report(spark, data_dir, as_of), out)
+    return read_csv(spark, out, REPORT_SCHEMA)

@@ -389,3 +389,202 @@ FROM (
 CLEAN_PAID_TRANSACTIONS_PUBLIC_SQL = (
     f"SELECT * EXCLUDE (transaction_at_utc) FROM ({CLEAN_PAID_TRANSACTIONS_SQL}) p"
 )
+
+
+# ---- data-quality checks ---------------------------------------------------------------
+
+UNMATCHED_TRANSACTIONS_SQL = """
+SELECT referral_id, transaction_id FROM user_referrals r
+WHERE transaction_id IS NOT NULL AND transaction_id <> '' AND transaction_id <> 'null'
+  AND NOT EXISTS (SELECT 1 FROM paid_transactions p WHERE p.transaction_id = r.transaction_id)
+"""
+
+ORPHAN_REFERRAL_LOGS_SQL = f"""
+SELECT user_referral_id, count(*) AS log_rows,
+       count_if(coalesce({_bool('is_reward_granted')}, FALSE)) AS granted_rows,
+       max({_ts('created_at')}) AS latest_log_at
+FROM user_referral_logs l
+WHERE NOT EXISTS (SELECT 1 FROM user_referrals r WHERE r.referral_id = l.user_referral_id)
+GROUP BY user_referral_id
+"""
+
+
+def _duplicates(table: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, c.k AS key_value, c.rc AS row_count, d.dr AS distinct_rows
+FROM (SELECT {key} AS k, count(*) AS rc FROM {table} WHERE {key} IS NOT NULL
+      GROUP BY 1 HAVING count(*) > 1) c
+JOIN (SELECT {key} AS k, count(*) AS dr
+      FROM (SELECT DISTINCT * FROM {table} WHERE {key} IS NOT NULL) u GROUP BY 1) d ON c.k = d.k
+"""
+
+
+LOOKUP_KEY_DUPLICATES_SQL = " UNION ALL ".join(
+    _duplicates(t, k)
+    for t, k in (
+        ("paid_transactions", "transaction_id"),
+        ("user_referral_statuses", "id"),
+        ("referral_rewards", "id"),
+    )
+)
+
+SUCCESSFUL_REFERRALS_WITHOUT_REWARD_SQL = f"""
+SELECT r.referral_id, r.referral_reward_id, w.reward_value
+FROM ({CLEAN_USER_REFERRALS_SQL}) r
+LEFT JOIN ({CLEAN_REFERRAL_STATUSES_SQL}) s ON r.user_referral_status_id = s.status_id
+LEFT JOIN ({CLEAN_REFERRAL_REWARDS_SQL}) w ON r.referral_reward_id = w.reward_id
+WHERE s.status_description = 'Berhasil' AND (w.reward_value IS NULL OR w.reward_value = 0)
+"""
+
+PARSE_REWARD_VALUE_SQL = f"""
+SELECT {_int('id')} AS reward_id, reward_value, {_leading_int('reward_value')} AS reward_days
+FROM referral_rewards
+"""
+
+
+def _raw_missing(c: str) -> str:
+    t = _trim(c)
+    return f"({c} IS NULL OR {t} = '' OR lower({t}) = 'null')"
+
+
+def _passes(c: str, rule: str) -> str:
+    if rule == "ts":
+        return f"({_ts(c)}) IS NOT NULL"
+    if rule == "int":
+        return f"({_int(c)}) IS NOT NULL"
+    if rule == "bool":
+        return f"({_bool(c)}) IS NOT NULL"
+    return f"coalesce({c} IN {_ZONES}, FALSE)"
+
+
+_CHECKED = (
+    ("user_referrals", "referral_at", "ts"), ("user_referrals", "updated_at", "ts"),
+    ("user_referrals", "referral_reward_id", "int"),
+    ("user_referrals", "user_referral_status_id", "int"),
+    ("user_referral_logs", "created_at", "ts"), ("user_referral_logs", "is_reward_granted", "bool"),
+    ("user_logs", "membership_expired_date", "ts"), ("user_logs", "is_deleted", "bool"),
+    ("user_logs", "timezone_homeclub", "zone"), ("lead_logs", "created_at", "ts"),
+    ("lead_logs", "timezone_location", "zone"), ("paid_transactions", "transaction_at", "ts"),
+    ("paid_transactions", "timezone_transaction", "zone"),
+    ("user_referral_statuses", "id", "int"), ("user_referral_statuses", "created_at", "ts"),
+    ("referral_rewards", "id", "int"), ("referral_rewards", "reward_value", "int"),
+    ("referral_rewards", "created_at", "ts"), ("referral_rewards", "reward_type", "int"),
+)
+
+CAST_FAILURE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS checked_rows, "
+    f"count_if({_raw_missing(c)}) AS missing_rows, "
+    f"count_if(NOT {_raw_missing(c)} AND NOT {_passes(c, r)}) AS failed_rows FROM {t}"
+    for t, c, r in _CHECKED
+)
+
+# ---- profiling -------------------------------------------------------------------------
+
+_MISSING = "('', 'null', 'NULL', 'NaN', 'nan', 'N/A', 'n/a', 'NA', 'None', '<NA>', '#N/A')"
+_NUMERIC = ("id", "referral_reward_id", "user_referral_status_id", "reward_value", "reward_type")
+_INSTANTS = ("created_at", "referral_at", "updated_at", "membership_expired_date", "transaction_at")
+_FLAGS = ("is_reward_granted", "is_deleted")
+
+# Raw layouts: (column, stored as bigint?) per table.
+_RAW_LAYOUT = {
+    "lead_logs": ("id*", "lead_id", "source_category", "created_at", "preferred_location",
+                  "timezone_location", "current_status"),
+    "user_referrals": ("referral_at", "referral_id", "referee_id", "referee_name", "referee_phone",
+                       "referral_reward_id", "referral_source", "referrer_id", "transaction_id",
+                       "updated_at", "user_referral_status_id"),
+    "user_referral_logs": ("id*", "user_referral_id", "source_transaction_id", "created_at",
+                           "is_reward_granted"),
+    "user_logs": ("id*", "user_id", "name", "phone_number", "homeclub", "timezone_homeclub",
+                  "membership_expired_date", "is_deleted"),
+    "user_referral_statuses": ("id", "description", "created_at"),
+    "referral_rewards": ("id", "reward_value", "created_at", "reward_type"),
+    "paid_transactions": ("transaction_id", "transaction_status", "transaction_at",
+                          "transaction_location", "timezone_transaction", "transaction_type"),
+}
+
+
+def _missing_null(c: str) -> str:
+    return f"CASE WHEN {c} IN {_MISSING} THEN NULL ELSE {c} END"
+
+
+def _num(c: str) -> str:
+    x = _trim(c)
+    return (
+        rf"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+(\.0*)?') "
+        rf"THEN TRY_CAST(regexp_extract({x}, '^[+-]?[0-9]+') AS BIGINT) END"
+    )
+
+
+def _conformed(col: str) -> tuple[str, str]:
+    """(expression, profile type) of one raw column under the profiling spec."""
+    if col.endswith("*"):
+        return col[:-1], "bigint"
+    m = _missing_null(col)
+    if col in _NUMERIC:
+        return _num(m), "bigint"
+    if col in _INSTANTS:
+        return _ts(m), "timestamp"
+    if col in _FLAGS:
+        return _bool(m), "boolean"
+    return m, "string"
+
+
+def conformed_table_sql(table: str) -> str:
+    cols = ", ".join(f"{_conformed(c)[0]} AS {c.rstrip('*')}" for c in _RAW_LAYOUT[table])
+    return f"SELECT {cols} FROM {table}"
+
+
+CONFORM_TYPES_SQL = conformed_table_sql("user_logs")
+
+COERCE_NUMERIC_SQL = f"""
+SELECT referral_id, {_conformed('referral_reward_id')[0]} AS referral_reward_id,
+       {_conformed('user_referral_status_id')[0]} AS user_referral_status_id
+FROM user_referrals
+"""
+
+COERCE_DATETIME_SQL = f"""
+SELECT id, {_conformed('membership_expired_date')[0]} AS membership_expired_date FROM user_logs
+"""
+
+
+def _profile_column(table: str, col: str) -> str:
+    name = col.rstrip("*")
+    kind = _conformed(col)[1]
+    lo = "NULL" if kind == "string" else f"CAST(min({name}) AS VARCHAR)"
+    hi = "NULL" if kind == "string" else f"CAST(max({name}) AS VARCHAR)"
+    return (
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS data_type, "
+        f"count(*) AS total_rows, count(*) - count({name}) AS null_count, "
+        f"count(DISTINCT {name}) AS distinct_count, {lo} AS min_value, {hi} AS max_value "
+        f"FROM ({conformed_table_sql(table)}) t"
+    )
+
+
+PROFILE_REPORT_SQL = " UNION ALL ".join(
+    _profile_column(t, c) for t, cols in _RAW_LAYOUT.items() for c in cols
+)
+
+_EXPECTED_COLUMNS = ", ".join(
+    f"('{t}', '{c.rstrip('*')}', '{'bigint' if c.endswith('*') else 'string'}')"
+    for t, cols in _RAW_LAYOUT.items()
+    for c in cols
+)
+
+RAW_SCHEMA_CHECK_SQL = f"""
+WITH expected(table_name, column_name, expected_type) AS (VALUES {_EXPECTED_COLUMNS}),
+actual AS (
+  SELECT table_name, column_name,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+                        WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS actual_type
+  FROM information_schema.columns
+  WHERE table_name IN (SELECT DISTINCT table_name FROM expected)
+)
+SELECT coalesce(e.table_name, a.table_name) AS table_name,
+       coalesce(e.column_name, a.column_name) AS column_name,
+       e.column_name IS NOT NULL AS expected, a.column_name IS NOT NULL AS present,
+       a.actual_type,
+       CASE WHEN e.column_name IS NOT NULL AND a.column_name IS NOT NULL
+            THEN a.actual_type = e.expected_type END AS type_ok
+FROM expected e FULL OUTER JOIN actual a
+  ON e.table_name = a.table_name AND e.column_name = a.column_name
+"""
