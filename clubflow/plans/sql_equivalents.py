@@ -588,3 +588,25 @@ SELECT coalesce(e.table_name, a.table_name) AS table_name,
 FROM expected e FULL OUTER JOIN actual a
   ON e.table_name = a.table_name AND e.column_name = a.column_name
 """
+
+# ---- referral rings --------------------------------------------------------------------
+
+REFERRAL_RINGS_SQL = """
+WITH RECURSIVE
+members AS (SELECT DISTINCT user_id FROM user_logs WHERE user_id IS NOT NULL),
+links AS (
+  SELECT DISTINCT least(referrer_id, referee_id) AS a, greatest(referrer_id, referee_id) AS b
+  FROM user_referrals
+  WHERE referrer_id <> referee_id
+    AND referrer_id IN (SELECT user_id FROM members)
+    AND referee_id IN (SELECT user_id FROM members)
+),
+adj AS (SELECT a AS x, b AS y FROM links UNION SELECT b AS x, a AS y FROM links),
+reach(node, label) AS (
+  SELECT x, x FROM adj
+  UNION
+  SELECT adj.y, reach.label FROM reach JOIN adj ON reach.node = adj.x
+),
+comp AS (SELECT node, min(label) AS ring_id FROM reach GROUP BY node)
+SELECT node AS member_id, ring_id, count(*) OVER (PARTITION BY ring_id) AS ring_size FROM comp
+"""
