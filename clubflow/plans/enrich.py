@@ -145,18 +145,44 @@ def referrer_zone(zone: Column, spark: SparkSession, fallback_zone: str | None)
     return F.when(is_valid_zone(zone, spark), zone).otherwise(F.lit(fallback_zone))
 
 
+def latest_snapshots(typed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three log snapshots the enrichment joins: newest log, lead and member rows."""
+    return {
+        "user_referral_logs": latest_referral_log_of(typed["user_referral_logs"]),
+        "lead_logs": latest_lead_of(typed["lead_logs"]),
+        "user_logs": latest_membership_of(typed["user_logs"]),
+    }
+
+
 def enrich_typed(
-    typed: Mapping[str, DataFrame], *, fallback_zone: str | None = None
+    typed: Mapping[str, DataFrame],
+    *,
+    fallback_zone: str | None = None,
+    snapshots: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """All enrichment columns plus the two hidden UTC instants (lazy)."""
+    """All enrichment columns plus the two hidden UTC instants (lazy).
+
+    ``snapshots`` may supply already computed latest rows of some log tables
+    (by table name), for example ones persisted once for a stream of batches.
+    """
     refs = typed["user_referrals"].withColumn(REFERRAL_INSTANT, F.col("referral_at"))
     spark = refs.sparkSession
-    df = join_latest_log_of(refs, typed["user_referral_logs"])
+    snap = dict(snapshots or {})
+    for name, make in (
+        ("user_referral_logs", latest_referral_log_of),
+        ("lead_logs", latest_lead_of),
+        ("user_logs", latest_membership_of),
+    ):
+        if name not in snap:
+            snap[name] = make(typed[name])
+    logs, leads, members = snap["user_referral_logs"], snap["lead_logs"], snap["user_logs"]
+    df = refs.join(logs, refs["referral_id"] == logs["user_referral_id"], "left")
     df = join_status_of(df, typed["user_referral_statuses"])
     df = join_reward_of(df, typed["referral_rewards"])
     df = join_transaction_of(df, typed["paid_transactions"])
-    df = join_lead_guarded_of(df, typed["lead_logs"])
-    df = join_referrer_of(df, typed["user_logs"])
+    lead_cond = (df["referral_source"] == F.lit("Lead")) & (df["referee_id"] == leads["lead_id"])
+    df = df.join(leads, lead_cond, "left")
+    df = df.join(members, df["referrer_id"] == members["user_id"], "left")
     df = df.withColumn(
         "referral_source_category",
         source_category(F.col("referral_source"), F.col("lead_source_category")),

@@ -74,7 +74,20 @@ def validated_rows(
 ) -> DataFrame:
     """Enriched rows with the seven rules, the verdict and ``num_reward_days``."""
     typed = load_typed(spark, data_dir, reward_rule="leading" if corrected else "int")
-    enriched = enrich_typed(typed, fallback_zone=FALLBACK_ZONE if corrected else None)
+    return validated_of(typed, as_of, corrected=corrected)
+
+
+def validated_of(
+    typed,
+    as_of: str | Column = DEFAULT_AS_OF,
+    *,
+    corrected: bool = False,
+    snapshots=None,
+) -> DataFrame:
+    """Validated rows from already typed tables (see :func:`validated_rows`)."""
+    enriched = enrich_typed(
+        typed, fallback_zone=FALLBACK_ZONE if corrected else None, snapshots=snapshots
+    )
     cut = as_of if isinstance(as_of, Column) else as_of_literal(as_of)
     clock: RuleClock = UTC_INSTANTS if corrected else WALL_CLOCKS
     df = with_rules(enriched, cut, clock)
