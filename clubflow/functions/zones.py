@@ -22,6 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _VALID_ZONES: tuple[str, ...] | None = None
+_IN_LIST: str | None = None
 
 
 def _candidate_zones() -> list[str]:
@@ -50,21 +51,39 @@ def valid_zone_names(spark: SparkSession) -> tuple[str, ...]:
     return _VALID_ZONES
 
 
+def _in_list_sql(spark: SparkSession) -> str:
+    global _IN_LIST
+    if _IN_LIST is None:
+        quoted = ", ".join("'" + z.replace("'", "''") + "'" for z in valid_zone_names(spark))
+        _IN_LIST = f"({quoted})"
+    return _IN_LIST
+
+
 def is_valid_zone(zone: Column | str, spark: SparkSession) -> Column:
-    """ZONE rule validity; NULL zone gives NULL (which ``when`` treats as false)."""
-    z = F.col(zone) if isinstance(zone, str) else zone
-    return z.isin(*valid_zone_names(spark))
+    """ZONE rule validity; NULL zone gives NULL (which ``when`` treats as false).
+
+    Given a column name, the test is one SQL ``IN`` list that Spark parses on
+    the JVM and turns into a hash-set lookup; building it from Python values
+    would cost one call per zone name every time a plan uses it.
+    """
+    if isinstance(zone, str):
+        return F.expr(f"`{zone}` IN {_in_list_sql(spark)}")
+    return zone.isin(*valid_zone_names(spark))
 
 
-def localize(instant: Column | str, zone: Column | str, spark: SparkSession) -> Column:
+def localize(
+    instant: Column | str,
+    zone: Column | str,
+    spark: SparkSession,
+    valid: Column | None = None,
+) -> Column:
     """Wall clock (``TimestampNTZType``) of a UTC instant in the zone on the same row.
 
     Daylight saving is applied. The instant is taken at its UTC wall clock,
     which needs the session zone to be UTC (:func:`clubflow.session.prepare_session`).
+    ``valid`` may pass an already computed validity test of ``zone``.
     """
     ts = F.col(instant) if isinstance(instant, str) else instant
+    ok = valid if valid is not None else is_valid_zone(zone, spark)
     z = F.col(zone) if isinstance(zone, str) else zone
-    return F.when(
-        is_valid_zone(z, spark),
-        F.convert_timezone(F.lit("UTC"), z, ts.cast("timestamp_ntz")),
-    )
+    return F.when(ok, F.convert_timezone(F.lit("UTC"), z, ts.cast("timestamp_ntz")))

@@ -40,3 +40,18 @@ def left_lookup(
     if broadcast_rows is not None:
         right = bounded_broadcast(right, broadcast_rows)
     return left.join(right, on, "left")
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a frame over the session's cores when it arrives in fewer splits.
+
+    A small input stored as one Parquet row group is one split, and every
+    broadcast join and per-row expression downstream would run in that one
+    task. Below the default parallelism a round-robin repartition spreads the
+    rows; a large input already has more splits than cores and is left alone,
+    so this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

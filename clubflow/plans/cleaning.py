@@ -110,7 +110,8 @@ def typed_column(f: Field, spark: SparkSession) -> Column:
     elif f.rule == "ts":
         out = P.parse_instant(src)
     elif f.rule == "local":
-        out = localize(P.parse_instant(src), P.empty_to_null(F.col(f.zone)), spark)
+        # Empty text is not a zone name, so the raw column can be tested directly.
+        out = localize(P.parse_instant(src), f.zone, spark)
     elif f.rule == "bool":
         out = P.parse_bool(src)
     else:

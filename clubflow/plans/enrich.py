@@ -3,8 +3,8 @@
 Join chain, all left outer equi-joins so no referral is dropped:
 
 1. newest reward log row      referral_id = user_referral_id
-2. status lookup              user_referral_status_id = status_id   (broadcast when small)
-3. reward lookup              referral_reward_id = reward_id        (broadcast when small)
+2. status lookup              user_referral_status_id = status_id   (broadcast: size-checked)
+3. reward lookup              referral_reward_id = reward_id        (broadcast: size-checked)
 4. payments                   transaction_id, the referral's value kept; a payment id
                               present k times gives k rows
 5. newest lead row            only where the raw source is exactly ``Lead``, referee_id = lead_id
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from clubflow.functions import parsing as P
 from clubflow.functions.zones import is_valid_zone, localize
-from clubflow.operators.lookup import bounded_broadcast
+from clubflow.operators.lookup import left_lookup, spread_small
 from clubflow.plans.cleaning import clean_table
 from clubflow.plans.snapshots import (
     latest_lead_of,
@@ -39,7 +39,8 @@ from clubflow.plans.snapshots import (
 from clubflow.session import prepare_session
 from clubflow.sources.raw import RAW_TABLES, read_raw_tables
 
-LOOKUP_BROADCAST_ROWS = 100_000
+# Fixed-size code tables; every other table grows with the business.
+LOOKUP_TABLES = ("user_referral_statuses", "referral_rewards")
 
 TITLE_CASED = (
     "transaction_status", "transaction_location", "transaction_type", "status_description",
@@ -74,6 +75,7 @@ def typed_inputs(
     ``reward_rule`` ``int`` keeps the report's typing, where ``10 days`` is
     NULL; ``leading`` takes the leading integer so ``10 days`` is 10.
     """
+    raw = {n: (df if n in LOOKUP_TABLES else spread_small(df)) for n, df in raw.items()}
     typed = {n: clean_table(df, n) for n, df in raw.items() if n != "paid_transactions"}
     if "paid_transactions" in raw:
         typed["paid_transactions"] = clean_table(
@@ -103,13 +105,11 @@ def join_latest_log_of(refs: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def join_status_of(refs: DataFrame, statuses: DataFrame) -> DataFrame:
-    st = bounded_broadcast(statuses, LOOKUP_BROADCAST_ROWS)
-    return refs.join(st, refs["user_referral_status_id"] == st["status_id"], "left")
+    return left_lookup(refs, statuses, refs["user_referral_status_id"] == statuses["status_id"])
 
 
 def join_reward_of(refs: DataFrame, rewards: DataFrame) -> DataFrame:
-    rw = bounded_broadcast(rewards, LOOKUP_BROADCAST_ROWS)
-    return refs.join(rw, refs["referral_reward_id"] == rw["reward_id"], "left")
+    return left_lookup(refs, rewards, refs["referral_reward_id"] == rewards["reward_id"])
 
 
 def join_transaction_of(refs: DataFrame, payments: DataFrame) -> DataFrame:
@@ -139,10 +139,20 @@ def source_category(source: Column, lead_category: Column) -> Column:
     )
 
 
-def referrer_zone(zone: Column, spark: SparkSession, fallback_zone: str | None) -> Column:
+ZONE_OK = "__zone_ok"
+
+
+def with_referrer_zone(df: DataFrame, spark: SparkSession, fallback_zone: str | None):
+    """Add the referrer zone's validity once per row; return the frame and the zone to use.
+
+    With a fallback zone, rows whose member zone is missing or invalid use the
+    fallback instead, so all of them are valid.
+    """
+    valid = is_valid_zone("timezone_homeclub", spark)
     if fallback_zone is None:
-        return zone
-    return F.when(is_valid_zone(zone, spark), zone).otherwise(F.lit(fallback_zone))
+        return df.withColumn(ZONE_OK, valid), F.col("timezone_homeclub")
+    zone = F.when(F.col(ZONE_OK), F.col("timezone_homeclub")).otherwise(F.lit(fallback_zone))
+    return df.withColumn(ZONE_OK, valid), zone
 
 
 def latest_snapshots(typed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -165,7 +175,7 @@ def enrich_typed(
     ``snapshots`` may supply already computed latest rows of some log tables
     (by table name), for example ones persisted once for a stream of batches.
     """
-    refs = typed["user_referrals"].withColumn(REFERRAL_INSTANT, F.col("referral_at"))
+    refs = spread_small(typed["user_referrals"]).withColumn(REFERRAL_INSTANT, F.col("referral_at"))
     spark = refs.sparkSession
     snap = dict(snapshots or {})
     for name, make in (
@@ -187,9 +197,10 @@ def enrich_typed(
         "referral_source_category",
         source_category(F.col("referral_source"), F.col("lead_source_category")),
     )
-    zone = referrer_zone(F.col("timezone_homeclub"), spark, fallback_zone)
+    df, zone = with_referrer_zone(df, spark, fallback_zone)
+    ok = F.lit(True) if fallback_zone is not None else F.col(ZONE_OK)
     changes = {c: P.title_case(F.col(c)) for c in TITLE_CASED}
-    changes.update({c: localize(F.col(c), zone, spark) for c in LOCALISED})
+    changes.update({c: localize(F.col(c), zone, spark, valid=ok) for c in LOCALISED})
     df = df.withColumns(changes)
     return df.select(*ENRICHED_COLUMNS, REFERRAL_INSTANT, PAYMENT_INSTANT)
 
@@ -310,9 +321,10 @@ def localize_joined_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     df = join_status_of(df, t["user_referral_statuses"])
     df = join_reward_of(df, t["referral_rewards"])
     df = join_referrer_of(df, t["user_logs"])
-    zone = F.col("timezone_homeclub")
+    df = df.withColumn(ZONE_OK, is_valid_zone("timezone_homeclub", spark))
     return df.select(
-        "referral_id", *[localize(F.col(c), zone, spark).alias(c) for c in LOCALISED]
+        "referral_id",
+        *[localize(F.col(c), "timezone_homeclub", spark, F.col(ZONE_OK)).alias(c) for c in LOCALISED],
     )
 
 
@@ -328,7 +340,7 @@ def same_calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = _typed(spark, data_dir, "user_referrals", "user_logs", "paid_transactions")
     df = join_transaction_of(_referrals_with_clocks(t), t["paid_transactions"])
-    ref_at = localize(F.col("referral_at"), F.col("timezone_homeclub"), spark)
+    ref_at = localize(F.col("referral_at"), "timezone_homeclub", spark)
     df = df.select("referral_id", "transaction_id", ref_at.alias("referral_at"), "transaction_at")
     same = (F.month("transaction_at") == F.month("referral_at")) & (
         F.year("transaction_at") == F.year("referral_at")
@@ -341,11 +353,12 @@ def reward_days(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _typed(spark, data_dir, "user_referrals", "user_referral_logs", "user_logs")
     df = join_latest_log_of(t["user_referrals"], t["user_referral_logs"])
     df = join_referrer_of(df, t["user_logs"])
-    zone = F.col("timezone_homeclub")
+    df = df.withColumn(ZONE_OK, is_valid_zone("timezone_homeclub", spark))
+    ok = F.col(ZONE_OK)
     df = df.select(
         "referral_id",
-        localize(F.col("referral_at"), zone, spark).alias("referral_at"),
-        localize(F.col("reward_granted_at"), zone, spark).alias("reward_granted_at"),
+        localize(F.col("referral_at"), "timezone_homeclub", spark, ok).alias("referral_at"),
+        localize(F.col("reward_granted_at"), "timezone_homeclub", spark, ok).alias("reward_granted_at"),
     )
     return df.withColumn("num_reward_days", calendar_days(F.col("reward_granted_at"), F.col("referral_at")))
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from clubflow.functions import parsing as P
 from clubflow.functions.zones import is_valid_zone
+from clubflow.operators.lookup import spread_small
 from clubflow.plans.cleaning import clean_table
 from clubflow.plans.enrich import join_reward_of, join_status_of
 from clubflow.session import prepare_session, scratch_dir
@@ -165,7 +166,7 @@ def _raw_missing(c: Column) -> Column:
     return c.isNull() | (t == F.lit("")) | (F.lower(t) == F.lit("null"))
 
 
-def _passes(c: Column, rule: str, spark: SparkSession) -> Column:
+def _passes(c: Column, rule: str, spark: SparkSession, name: str | None = None) -> Column:
     if rule == "ts":
         return P.parse_instant(c).isNotNull()
     if rule == "int":
@@ -173,12 +174,12 @@ def _passes(c: Column, rule: str, spark: SparkSession) -> Column:
     if rule == "bool":
         return P.parse_bool(c).isNotNull()
     if rule == "zone":
-        return F.coalesce(is_valid_zone(c, spark), F.lit(False))
+        return F.coalesce(is_valid_zone(name if name else c, spark), F.lit(False))
     raise ValueError(f"unknown rule {rule!r}")
 
 
-def _failed(c: Column, rule: str, spark: SparkSession) -> Column:
-    return ~_raw_missing(c) & ~_passes(c, rule, spark)
+def _failed(c: Column, rule: str, spark: SparkSession, name: str | None = None) -> Column:
+    return ~_raw_missing(c) & ~_passes(c, rule, spark, name)
 
 
 def _checks_by_table() -> dict[str, list[TypedColumn]]:
@@ -203,7 +204,7 @@ def cast_failure_counts(raw: dict[str, DataFrame]) -> DataFrame:
             c = F.col(tc.column)
             aggs += [
                 F.count_if(_raw_missing(c)).alias(f"__m{i}"),
-                F.count_if(_failed(c, tc.rule, spark)).alias(f"__f{i}"),
+                F.count_if(_failed(c, tc.rule, spark, tc.column)).alias(f"__f{i}"),
             ]
         entries = F.array(
             *[
@@ -233,7 +234,7 @@ def cast_failures(raw: dict[str, DataFrame]) -> DataFrame:
                 F.struct(
                     F.lit(tc.column).alias("column_name"),
                     F.col(tc.column).cast("string").alias("raw_value"),
-                    _failed(F.col(tc.column), tc.rule, spark).alias("failed"),
+                    _failed(F.col(tc.column), tc.rule, spark, tc.column).alias("failed"),
                 )
                 for tc in checks
             ]
@@ -261,7 +262,7 @@ def cast_failure_report(
     under the session's checkpoint root.
     """
     prepare_session(spark)
-    raw = {t: read_raw(spark, data_dir, t) for t in ROW_KEYS}
+    raw = {t: spread_small(read_raw(spark, data_dir, t)) for t in ROW_KEYS}
     quarantine_cast_failures(raw, quarantine_path or scratch_dir(spark, "cast-quarantine"))
     return cast_failure_counts(raw)
 
@@ -303,13 +304,23 @@ def raw_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the files' schemas are read, not their rows.
     """
     prepare_session(spark)
-    actual = {t: read_stored(spark, data_dir, t).schema for t in RAW_SCHEMAS}
+    actual = stored_schemas(spark, data_dir)
     return spark.createDataFrame(schema_check_rows(actual), _CHECK_SCHEMA)
 
 
+def stored_schemas(spark: SparkSession, data_dir: str) -> dict[str, T.StructType]:
+    """Stored schemas of the raw tables, read from file footers concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    names = list(RAW_SCHEMAS)
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        schemas = pool.map(lambda t: read_stored(spark, data_dir, t).schema, names)
+        return dict(zip(names, schemas))
+
+
 def require_raw_schema(spark: SparkSession, data_dir: str) -> None:
     """Stop before any processing when an expected raw column is missing or mistyped."""
-    actual = {t: read_stored(spark, data_dir, t).schema for t in RAW_SCHEMAS}
+    actual = stored_schemas(spark, data_dir)
     bad = [
         f"{t}.{c} ({'missing' if not pres else 'stored as ' + str(at)})"
         for t, c, exp, pres, at, ok in schema_check_rows(actual)
