@@ -1,8 +1,12 @@
-"""Tolerant typing rules for exported text, as Spark Column expressions.
+"""Tolerant typing rules for exported text, as Spark SQL expressions.
 
-Every function here takes and returns a ``Column`` and runs inside whole-stage
-codegen: no Python UDFs. Malformed input never raises; it becomes NULL, so a
-single bad row cannot fail a job over billions of rows even with ANSI mode on.
+Each rule has two forms: ``*_sql(expr)`` returns Spark SQL text for any SQL
+expression (so rules compose as text), and the plain function takes a column
+name and returns a ``Column``. Building a rule as one SQL expression costs one
+call into the JVM, where the DataFrame API would cost one per function used;
+the evaluated expression is the same and runs inside whole-stage codegen. No
+Python UDFs are involved. Malformed input never raises; it becomes NULL, so a
+single bad row cannot fail a job, even with ANSI mode on.
 
 Rules
 -----
@@ -31,99 +35,142 @@ from pyspark.sql import functions as F
 # Text that spreadsheet and dataframe exports write for a missing value.
 MISSING_TOKENS = ("null", "NULL", "NaN", "nan", "N/A", "n/a", "NA", "None", "<NA>", "#N/A")
 
-_TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
-_HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
-_NUM_TEXT = r"^([+-]?[0-9]+)(\.0*)?$"
-_LEADING_INT = r"^([+-]?[0-9]+)"
+TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+NUM_TEXT = r"^([+-]?[0-9]+)(\.0*)?$"
+LEADING_INT = r"^([+-]?[0-9]+)"
+EDGE_SPACE = r"^\s+|\s+$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def lit_sql(text: str) -> str:
+    """A Spark SQL string literal for ``text`` (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def strip_ws(c: Column | str) -> Column:
+def name_sql(name: str) -> str:
+    """A column reference for ``name``, quoted so any column name works."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _in_list(values) -> str:
+    return "(" + ", ".join(lit_sql(v) for v in values) + ")"
+
+
+def strip_ws_sql(e: str) -> str:
+    return f"regexp_replace({e}, {lit_sql(EDGE_SPACE)}, '')"
+
+
+def empty_to_null_sql(e: str) -> str:
+    return f"nullif({e}, '')"
+
+
+def is_missing_sql(e: str) -> str:
+    return f"({e} IS NULL OR {e} = '' OR {e} IN {_in_list(MISSING_TOKENS)})"
+
+
+def null_if_missing_sql(e: str) -> str:
+    return f"CASE WHEN NOT {is_missing_sql(e)} THEN {e} END"
+
+
+def _digits_rule(e: str, pattern: str, type_name: str) -> str:
+    digits = f"regexp_extract({strip_ws_sql(e)}, {lit_sql(pattern)}, 1)"
+    return f"CASE WHEN {digits} <> '' THEN try_cast({digits} AS {type_name}) END"
+
+
+def int_sql(e: str, type_name: str = "INT") -> str:
+    return _digits_rule(e, INT_TEXT, type_name)
+
+
+def num_sql(e: str) -> str:
+    return _digits_rule(e, NUM_TEXT, "BIGINT")
+
+
+def leading_int_sql(e: str) -> str:
+    return _digits_rule(e, LEADING_INT, "INT")
+
+
+def bool_sql(e: str) -> str:
+    t = f"lower({strip_ws_sql(e)})"
+    return f"CASE WHEN {t} = 'true' THEN true WHEN {t} = 'false' THEN false END"
+
+
+def instant_sql(e: str) -> str:
+    """TS rule. The shape is checked first because Spark's own cast is more
+    lenient (it takes ``2024-5-1``, ``2024-05`` and seven fraction digits).
+    Text without an offset is completed with ``Z`` so the result does not
+    depend on the session time zone."""
+    completed = (
+        f"CASE WHEN {e} RLIKE {lit_sql(HAS_OFFSET)} THEN {e} "
+        f"WHEN {e} RLIKE {lit_sql(DATE_ONLY)} THEN concat({e}, 'T00:00:00Z') "
+        f"ELSE concat({e}, 'Z') END"
+    )
+    return f"CASE WHEN {e} RLIKE {lit_sql(TS_SHAPE)} THEN try_to_timestamp({completed}) END"
+
+
+def title_sql(e: str) -> str:
+    return f"initcap({e})"
+
+
+def _column(name: str, builder, *args) -> Column:
+    return F.expr(builder(name_sql(name), *args))
+
+
+def strip_ws(name: str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return _column(name, strip_ws_sql)
 
 
-def empty_to_null(c: Column | str) -> Column:
+def empty_to_null(name: str) -> Column:
     """Empty text becomes NULL; everything else, blank text included, is kept."""
-    c = _col(c)
-    return F.when(c != F.lit(""), c)
+    return _column(name, empty_to_null_sql)
 
 
-def is_missing(c: Column | str) -> Column:
+def is_missing(name: str) -> Column:
     """True for NULL, empty text or an exact missing-value token (never NULL)."""
-    c = _col(c)
-    return c.isNull() | (c == F.lit("")) | c.isin(*MISSING_TOKENS)
+    return _column(name, is_missing_sql)
 
 
-def null_if_missing(c: Column | str) -> Column:
-    c = _col(c)
-    return F.when(~is_missing(c), c)
+def null_if_missing(name: str) -> Column:
+    return _column(name, null_if_missing_sql)
 
 
-def parse_int(c: Column | str, type_name: str = "int") -> Column:
+def parse_int(name: str, type_name: str = "INT") -> Column:
     """INT rule: integer part of trimmed integer or plain decimal text."""
-    digits = F.regexp_extract(strip_ws(c), _INT_TEXT, 1)
-    return F.when(digits != F.lit(""), digits.try_cast(type_name))
+    return _column(name, int_sql, type_name)
 
 
-def parse_num(c: Column | str) -> Column:
+def parse_num(name: str) -> Column:
     """NUM rule (bigint): trimmed integer text, or a decimal with zero fraction."""
-    digits = F.regexp_extract(strip_ws(c), _NUM_TEXT, 1)
-    return F.when(digits != F.lit(""), digits.try_cast("bigint"))
+    return _column(name, num_sql)
 
 
-def parse_leading_int(c: Column | str) -> Column:
+def parse_leading_int(name: str) -> Column:
     """Leading integer of trimmed text: ``10 days`` is 10, ``7 Days`` is 7."""
-    digits = F.regexp_extract(strip_ws(c), _LEADING_INT, 1)
-    return F.when(digits != F.lit(""), digits.try_cast("int"))
+    return _column(name, leading_int_sql)
 
 
-def parse_bool(c: Column | str) -> Column:
+def parse_bool(name: str) -> Column:
     """BOOL rule: trimmed ``true``/``false`` in any case, else NULL."""
-    t = F.lower(strip_ws(c))
-    return F.when(t == F.lit("true"), F.lit(True)).when(t == F.lit("false"), F.lit(False))
+    return _column(name, bool_sql)
 
 
-def parse_instant(c: Column | str) -> Column:
-    """TS rule: strict ISO-8601 text to a UTC instant (``TimestampType``).
+def parse_instant(name: str) -> Column:
+    """TS rule: strict ISO-8601 text to a UTC instant (``TimestampType``)."""
+    return _column(name, instant_sql)
 
-    The shape is checked first because Spark's own cast is more lenient
-    (it takes ``2024-5-1``, ``2024-05`` and seven fraction digits). Text
-    without an offset is completed with ``Z`` so that the result does not
-    depend on the session time zone.
-    """
-    c = _col(c)
-    completed = (
-        F.when(c.rlike(_HAS_OFFSET), c)
-        .when(c.rlike(_DATE_ONLY), F.concat(c, F.lit("T00:00:00Z")))
-        .otherwise(F.concat(c, F.lit("Z")))
-    )
-    return F.when(c.rlike(_TS_SHAPE), F.try_to_timestamp(completed))
 
-
-def is_instant_text(c: Column | str) -> Column:
+def is_instant_text(name: str) -> Column:
     """True when the text parses under the TS rule (never NULL)."""
-    return F.coalesce(parse_instant(c).isNotNull(), F.lit(False))
+    return F.expr(f"({instant_sql(name_sql(name))}) IS NOT NULL")
 
 
-def title_case(c: Column | str) -> Column:
+def title_case(name: str) -> Column:
     """TITLE rule: ``4-RATI WA`` gives ``4-rati Wa``; only spaces split words."""
-    return F.initcap(_col(c))
+    return _column(name, title_sql)
 
 
-def utc_wall_clock(instant: Column | str) -> Column:
+def utc_wall_clock(instant: Column) -> Column:
     """The UTC wall clock of an instant, as ``TimestampNTZType``."""
-    return _col(instant).cast("timestamp_ntz")
-
-
-def timestamp_text(c: Column | str) -> Column:
-    """``YYYY-MM-DD HH:MM:SS`` plus a fraction only when non-zero, trailing zeros cut.
-
-    Works for instants (rendered in the UTC session zone) and wall clocks.
-    """
-    return _col(c).cast("string")
+    return instant.cast("timestamp_ntz")

@@ -21,6 +21,8 @@ import zoneinfo
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from clubflow.functions.parsing import lit_sql, name_sql
+
 _VALID_ZONES: tuple[str, ...] | None = None
 _IN_LIST: str | None = None
 
@@ -54,36 +56,37 @@ def valid_zone_names(spark: SparkSession) -> tuple[str, ...]:
 def _in_list_sql(spark: SparkSession) -> str:
     global _IN_LIST
     if _IN_LIST is None:
-        quoted = ", ".join("'" + z.replace("'", "''") + "'" for z in valid_zone_names(spark))
-        _IN_LIST = f"({quoted})"
+        _IN_LIST = "(" + ", ".join(lit_sql(z) for z in valid_zone_names(spark)) + ")"
     return _IN_LIST
 
 
-def is_valid_zone(zone: Column | str, spark: SparkSession) -> Column:
-    """ZONE rule validity; NULL zone gives NULL (which ``when`` treats as false).
+def valid_zone_sql(e: str, spark: SparkSession) -> str:
+    """SQL test of the ZONE rule: an ``IN`` list Spark turns into a hash-set lookup."""
+    return f"{e} IN {_in_list_sql(spark)}"
+
+
+def localize_sql(instant: str, zone: str, valid: str) -> str:
+    """SQL for the wall clock of ``instant`` in ``zone`` when ``valid`` holds, else NULL."""
+    return (
+        f"CASE WHEN {valid} THEN convert_timezone('UTC', {zone}, "
+        f"CAST({instant} AS TIMESTAMP_NTZ)) END"
+    )
+
+
+def is_valid_zone(zone: str, spark: SparkSession) -> Column:
+    """ZONE rule validity of the named column; NULL zone gives NULL.
 
-    Given a column name, the test is one SQL ``IN`` list that Spark parses on
-    the JVM and turns into a hash-set lookup; building it from Python values
-    would cost one call per zone name every time a plan uses it.
+    Built as one SQL ``IN`` list parsed on the JVM; building it from Python
+    values would cost one call per zone name every time a plan uses it.
     """
-    if isinstance(zone, str):
-        return F.expr(f"`{zone}` IN {_in_list_sql(spark)}")
-    return zone.isin(*valid_zone_names(spark))
+    return F.expr(valid_zone_sql(name_sql(zone), spark))
 
 
-def localize(
-    instant: Column | str,
-    zone: Column | str,
-    spark: SparkSession,
-    valid: Column | None = None,
-) -> Column:
-    """Wall clock (``TimestampNTZType``) of a UTC instant in the zone on the same row.
+def localize(instant: str, zone: str, spark: SparkSession) -> Column:
+    """Wall clock (``TimestampNTZType``) of a UTC instant column in the named zone column.
 
     Daylight saving is applied. The instant is taken at its UTC wall clock,
     which needs the session zone to be UTC (:func:`clubflow.session.prepare_session`).
-    ``valid`` may pass an already computed validity test of ``zone``.
     """
-    ts = F.col(instant) if isinstance(instant, str) else instant
-    ok = valid if valid is not None else is_valid_zone(zone, spark)
-    z = F.col(zone) if isinstance(zone, str) else zone
-    return F.when(ok, F.convert_timezone(F.lit("UTC"), z, ts.cast("timestamp_ntz")))
+    z = name_sql(zone)
+    return F.expr(localize_sql(name_sql(instant), z, valid_zone_sql(z, spark)))

@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from clubflow.functions.parsing import lit_sql, name_sql
+
 PROFILE_SCHEMA = (
     "table_name string, column_name string, data_type string, total_rows bigint, "
     "null_count bigint, distinct_count bigint, min_value string, max_value string"
@@ -36,61 +37,44 @@ def has_range(dt: T.DataType) -> bool:
     return isinstance(dt, _RANGED)
 
 
-def value_text(c: Column) -> Column:
-    """Text form of a minimum or maximum.
-
-    Integers as digits, instants in the session zone (UTC) as
-    ``YYYY-MM-DD HH:MM:SS`` with a fraction only when non-zero, booleans as
-    ``false``/``true``, doubles in a form that parses back to the same value.
-    """
-    return c.cast("string")
-
-
-def sketch_input(c: Column, dt: T.DataType) -> Column:
+def sketch_input_sql(e: str, dt: T.DataType) -> str:
     """The value as a type the HLL sketch accepts (text, integer or binary), distinct-preserving."""
     if isinstance(dt, (T.StringType, T.IntegerType, T.LongType, T.BinaryType)):
-        return c
+        return e
     if isinstance(dt, (T.ByteType, T.ShortType)):
-        return c.cast("int")
-    return c.cast("string")
+        return f"CAST({e} AS INT)"
+    return f"CAST({e} AS STRING)"
 
 
 def _profile_batch(
     df: DataFrame, table_name: str, fields: list[T.StructField], distinct: str, lg_k: int
 ) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs = ["count(1) AS __rows"]
+    entries = []
+    distinct_name = "distinct_count" if distinct == "exact" else "distinct_estimate"
+    distinct_type = "BIGINT" if distinct == "exact" else "DOUBLE"
     for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
+        e = name_sql(f.name)
         # A NaN is a missing number, as in the dataframe libraries the profile mirrors.
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            c = F.nanvl(c, F.lit(None).cast(f.dataType))
+            e = f"nanvl({e}, NULL)"
         if distinct == "exact":
-            d = F.count_distinct(c)
+            d = f"count(DISTINCT {e})"
         else:
-            d = F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(c, f.dataType), lg_k))
-        aggs += [F.count(c).alias(f"__n{i}"), d.alias(f"__d{i}")]
+            d = f"hll_sketch_estimate(hll_sketch_agg({sketch_input_sql(e, f.dataType)}, {int(lg_k)}))"
+        aggs += [f"count({e}) AS __n{i}", f"{d} AS __d{i}"]
         if has_range(f.dataType):
-            aggs += [value_text(F.min(c)).alias(f"__lo{i}"), value_text(F.max(c)).alias(f"__hi{i}")]
-    agg = df.agg(*aggs)
-    none = F.lit(None).cast("string")
-    distinct_name = "distinct_count" if distinct == "exact" else "distinct_estimate"
-    distinct_type = "bigint" if distinct == "exact" else "double"
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col("__rows").alias("total_rows"),
-                (F.col("__rows") - F.col(f"__n{i}")).alias("null_count"),
-                F.col(f"__d{i}").cast(distinct_type).alias(distinct_name),
-                (F.col(f"__lo{i}") if has_range(f.dataType) else none).alias("min_value"),
-                (F.col(f"__hi{i}") if has_range(f.dataType) else none).alias("max_value"),
-            )
-            for i, f in enumerate(fields)
-        ]
-    )
-    return agg.select(F.inline(entries))
+            aggs += [f"CAST(min({e}) AS STRING) AS __lo{i}", f"CAST(max({e}) AS STRING) AS __hi{i}"]
+            lo, hi = f"__lo{i}", f"__hi{i}"
+        else:
+            lo = hi = "CAST(NULL AS STRING)"
+        entries.append(
+            f"named_struct('table_name', {lit_sql(table_name)}, 'column_name', {lit_sql(f.name)}, "
+            f"'data_type', {lit_sql(f.dataType.simpleString())}, 'total_rows', __rows, "
+            f"'null_count', __rows - __n{i}, '{distinct_name}', CAST(__d{i} AS {distinct_type}), "
+            f"'min_value', {lo}, 'max_value', {hi})"
+        )
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def profile_table(

@@ -19,11 +19,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from clubflow.functions import parsing as P
-from clubflow.functions.zones import localize
+from clubflow.functions.zones import localize_sql, valid_zone_sql
 from clubflow.session import prepare_session
 from clubflow.sources.raw import read_raw
 
@@ -99,38 +98,38 @@ CLEAN_SPECS: dict[str, tuple[Field, ...]] = {
 }
 
 
-def typed_column(f: Field, spark: SparkSession) -> Column:
-    src = F.col(f.source)
+def typed_sql(f: Field, spark: SparkSession) -> str:
+    """SQL text of one typed column."""
+    src = P.name_sql(f.source)
     if f.rule == "text":
-        out = P.empty_to_null(src)
+        out = P.empty_to_null_sql(src)
     elif f.rule == "id":
-        out = src.cast("bigint")
+        out = f"CAST({src} AS BIGINT)"
     elif f.rule == "int":
-        out = P.parse_int(src)
+        out = P.int_sql(src)
     elif f.rule == "ts":
-        out = P.parse_instant(src)
+        out = P.instant_sql(src)
     elif f.rule == "local":
-        # Empty text is not a zone name, so the raw column can be tested directly.
-        out = localize(P.parse_instant(src), f.zone, spark)
+        # Empty text is not a zone name, so the raw zone column can be tested directly.
+        zone = P.name_sql(f.zone)
+        out = localize_sql(P.instant_sql(src), zone, valid_zone_sql(zone, spark))
     elif f.rule == "bool":
-        out = P.parse_bool(src)
+        out = P.bool_sql(src)
     else:
         raise ValueError(f"unknown typing rule {f.rule!r}")
-    return out.alias(f.name)
+    return f"{out} AS {P.name_sql(f.name)}"
 
 
-def clean_table(
-    raw: DataFrame, name: str, extra: Mapping[str, Column] | None = None
-) -> DataFrame:
+def clean_table(raw: DataFrame, name: str, extra: Mapping[str, str] | None = None) -> DataFrame:
     """Type one raw table by its spec in a single projection.
 
-    ``extra`` adds more columns computed from the raw row, such as the UTC
-    instant behind a localised wall clock.
+    ``extra`` adds more columns, given as SQL text over the raw row, such as
+    the UTC instant behind a localised wall clock.
     """
     spark = raw.sparkSession
-    cols = [typed_column(f, spark) for f in CLEAN_SPECS[name]]
-    cols += [c.alias(n) for n, c in (extra or {}).items()]
-    return raw.select(*cols)
+    cols = [typed_sql(f, spark) for f in CLEAN_SPECS[name]]
+    cols += [f"{sql} AS {P.name_sql(n)}" for n, sql in (extra or {}).items()]
+    return raw.selectExpr(*cols)
 
 
 def clean_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

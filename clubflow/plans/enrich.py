@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubflow.functions import parsing as P
-from clubflow.functions.zones import is_valid_zone, localize
+from clubflow.functions.zones import is_valid_zone, localize, localize_sql, valid_zone_sql
 from clubflow.operators.lookup import left_lookup, spread_small
 from clubflow.plans.cleaning import clean_table
 from clubflow.plans.snapshots import (
@@ -81,7 +81,7 @@ def typed_inputs(
         typed["paid_transactions"] = clean_table(
             raw["paid_transactions"],
             "paid_transactions",
-            extra={PAYMENT_INSTANT: P.parse_instant(F.col("transaction_at"))},
+            extra={PAYMENT_INSTANT: P.instant_sql(P.name_sql("transaction_at"))},
         )
     if reward_rule == "leading" and "referral_rewards" in raw:
         lead = "__reward_leading"
@@ -89,7 +89,7 @@ def typed_inputs(
             clean_table(
                 raw["referral_rewards"],
                 "referral_rewards",
-                extra={lead: P.parse_leading_int(F.col("reward_value"))},
+                extra={lead: P.leading_int_sql(P.name_sql("reward_value"))},
             )
             .withColumn("reward_value", F.col(lead))
             .drop(lead)
@@ -142,17 +142,24 @@ def source_category(source: Column, lead_category: Column) -> Column:
 ZONE_OK = "__zone_ok"
 
 
-def with_referrer_zone(df: DataFrame, spark: SparkSession, fallback_zone: str | None):
-    """Add the referrer zone's validity once per row; return the frame and the zone to use.
+def referrer_clock_sql(
+    spark: SparkSession, fallback_zone: str | None, zone_col: str = "timezone_homeclub"
+) -> tuple[str, str]:
+    """SQL for the zone to localise referral times in, and the test that it is usable.
 
-    With a fallback zone, rows whose member zone is missing or invalid use the
-    fallback instead, so all of them are valid.
+    Without a fallback, a missing or invalid member zone leaves the times NULL;
+    with one, such rows use the fallback zone instead.
     """
-    valid = is_valid_zone("timezone_homeclub", spark)
+    zone = P.name_sql(zone_col)
+    valid = valid_zone_sql(zone, spark)
     if fallback_zone is None:
-        return df.withColumn(ZONE_OK, valid), F.col("timezone_homeclub")
-    zone = F.when(F.col(ZONE_OK), F.col("timezone_homeclub")).otherwise(F.lit(fallback_zone))
-    return df.withColumn(ZONE_OK, valid), zone
+        return zone, P.name_sql(ZONE_OK)
+    return f"CASE WHEN {P.name_sql(ZONE_OK)} THEN {zone} ELSE {P.lit_sql(fallback_zone)} END", "true"
+
+
+def localised_sql(columns, spark: SparkSession, fallback_zone: str | None = None) -> dict[str, str]:
+    zone, ok = referrer_clock_sql(spark, fallback_zone)
+    return {c: localize_sql(P.name_sql(c), zone, ok) for c in columns}
 
 
 def latest_snapshots(typed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -197,11 +204,10 @@ def enrich_typed(
         "referral_source_category",
         source_category(F.col("referral_source"), F.col("lead_source_category")),
     )
-    df, zone = with_referrer_zone(df, spark, fallback_zone)
-    ok = F.lit(True) if fallback_zone is not None else F.col(ZONE_OK)
-    changes = {c: P.title_case(F.col(c)) for c in TITLE_CASED}
-    changes.update({c: localize(F.col(c), zone, spark, valid=ok) for c in LOCALISED})
-    df = df.withColumns(changes)
+    df = df.withColumn(ZONE_OK, is_valid_zone("timezone_homeclub", spark))
+    changes = {c: P.title_sql(P.name_sql(c)) for c in TITLE_CASED}
+    changes.update(localised_sql(LOCALISED, spark, fallback_zone))
+    df = df.withColumns({c: F.expr(sql) for c, sql in changes.items()})
     return df.select(*ENRICHED_COLUMNS, REFERRAL_INSTANT, PAYMENT_INSTANT)
 
 
@@ -293,8 +299,8 @@ def title_case_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _typed(spark, data_dir, "user_referrals")
     return t["user_referrals"].select(
         "referral_id",
-        P.title_case(F.col("referee_name")).alias("referee_name"),
-        P.title_case(F.col("referral_source")).alias("referral_source"),
+        P.title_case("referee_name").alias("referee_name"),
+        P.title_case("referral_source").alias("referral_source"),
     )
 
 
@@ -305,7 +311,7 @@ def source_category_of_referrals(spark: SparkSession, data_dir: str) -> DataFram
     return df.select(
         "referral_id",
         "referral_source",
-        P.title_case(
+        F.initcap(
             source_category(F.col("referral_source"), F.col("lead_source_category"))
         ).alias("referral_source_category"),
     )
@@ -322,10 +328,8 @@ def localize_joined_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     df = join_reward_of(df, t["referral_rewards"])
     df = join_referrer_of(df, t["user_logs"])
     df = df.withColumn(ZONE_OK, is_valid_zone("timezone_homeclub", spark))
-    return df.select(
-        "referral_id",
-        *[localize(F.col(c), "timezone_homeclub", spark, F.col(ZONE_OK)).alias(c) for c in LOCALISED],
-    )
+    clocks = localised_sql(LOCALISED, spark)
+    return df.selectExpr("referral_id", *[f"{sql} AS {c}" for c, sql in clocks.items()])
 
 
 def _referrals_with_clocks(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -340,7 +344,7 @@ def same_calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = _typed(spark, data_dir, "user_referrals", "user_logs", "paid_transactions")
     df = join_transaction_of(_referrals_with_clocks(t), t["paid_transactions"])
-    ref_at = localize(F.col("referral_at"), "timezone_homeclub", spark)
+    ref_at = localize("referral_at", "timezone_homeclub", spark)
     df = df.select("referral_id", "transaction_id", ref_at.alias("referral_at"), "transaction_at")
     same = (F.month("transaction_at") == F.month("referral_at")) & (
         F.year("transaction_at") == F.year("referral_at")
@@ -354,12 +358,8 @@ def reward_days(spark: SparkSession, data_dir: str) -> DataFrame:
     df = join_latest_log_of(t["user_referrals"], t["user_referral_logs"])
     df = join_referrer_of(df, t["user_logs"])
     df = df.withColumn(ZONE_OK, is_valid_zone("timezone_homeclub", spark))
-    ok = F.col(ZONE_OK)
-    df = df.select(
-        "referral_id",
-        localize(F.col("referral_at"), "timezone_homeclub", spark, ok).alias("referral_at"),
-        localize(F.col("reward_granted_at"), "timezone_homeclub", spark, ok).alias("reward_granted_at"),
-    )
+    clocks = localised_sql(("referral_at", "reward_granted_at"), spark)
+    df = df.selectExpr("referral_id", *[f"{sql} AS {c}" for c, sql in clocks.items()])
     return df.withColumn("num_reward_days", calendar_days(F.col("reward_granted_at"), F.col("referral_at")))
 
 

@@ -15,12 +15,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clubflow.functions import parsing as P
-from clubflow.functions.zones import is_valid_zone
+from clubflow.functions.zones import valid_zone_sql
 from clubflow.operators.lookup import spread_small
 from clubflow.plans.cleaning import clean_table
 from clubflow.plans.enrich import join_reward_of, join_status_of
@@ -53,10 +53,10 @@ def orphan_referral_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = read_raw(spark, data_dir, "user_referral_logs")
     per_id = logs.groupBy("user_referral_id").agg(
         F.count(F.lit(1)).alias("log_rows"),
-        F.count_if(F.coalesce(P.parse_bool(F.col("is_reward_granted")), F.lit(False))).alias(
+        F.expr(f"count_if(coalesce({P.bool_sql('is_reward_granted')}, false))").alias(
             "granted_rows"
         ),
-        F.max(P.parse_instant(F.col("created_at"))).alias("latest_log_at"),
+        F.expr(f"max({P.instant_sql('created_at')})").alias("latest_log_at"),
     )
     refs = read_raw(spark, data_dir, "user_referrals").select(
         F.col("referral_id").alias("user_referral_id")
@@ -113,9 +113,9 @@ def parse_reward_value(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     rewards = read_raw(spark, data_dir, "referral_rewards")
     return rewards.select(
-        P.parse_int(F.col("id")).alias("reward_id"),
+        P.parse_int("id").alias("reward_id"),
         F.col("reward_value"),
-        P.parse_leading_int(F.col("reward_value")).alias("reward_days"),
+        P.parse_leading_int("reward_value").alias("reward_days"),
     )
 
 
@@ -161,25 +161,25 @@ ROW_KEYS = {
 }
 
 
-def _raw_missing(c: Column) -> Column:
-    t = P.strip_ws(c)
-    return c.isNull() | (t == F.lit("")) | (F.lower(t) == F.lit("null"))
+def _raw_missing_sql(e: str) -> str:
+    t = P.strip_ws_sql(e)
+    return f"({e} IS NULL OR {t} = '' OR lower({t}) = 'null')"
 
 
-def _passes(c: Column, rule: str, spark: SparkSession, name: str | None = None) -> Column:
+def _passes_sql(e: str, rule: str, spark: SparkSession) -> str:
     if rule == "ts":
-        return P.parse_instant(c).isNotNull()
+        return f"({P.instant_sql(e)}) IS NOT NULL"
     if rule == "int":
-        return P.parse_int(c).isNotNull()
+        return f"({P.int_sql(e)}) IS NOT NULL"
     if rule == "bool":
-        return P.parse_bool(c).isNotNull()
+        return f"({P.bool_sql(e)}) IS NOT NULL"
     if rule == "zone":
-        return F.coalesce(is_valid_zone(name if name else c, spark), F.lit(False))
+        return f"coalesce({valid_zone_sql(e, spark)}, false)"
     raise ValueError(f"unknown rule {rule!r}")
 
 
-def _failed(c: Column, rule: str, spark: SparkSession, name: str | None = None) -> Column:
-    return ~_raw_missing(c) & ~_passes(c, rule, spark, name)
+def _failed_sql(e: str, rule: str, spark: SparkSession) -> str:
+    return f"(NOT {_raw_missing_sql(e)} AND NOT {_passes_sql(e, rule, spark)})"
 
 
 def _checks_by_table() -> dict[str, list[TypedColumn]]:
@@ -199,26 +199,20 @@ def cast_failure_counts(raw: dict[str, DataFrame]) -> DataFrame:
     for table, checks in _checks_by_table().items():
         df = raw[table]
         spark = df.sparkSession
-        aggs = [F.count(F.lit(1)).alias("__rows")]
+        aggs = ["count(1) AS __rows"]
+        entries = []
         for i, tc in enumerate(checks):
-            c = F.col(tc.column)
+            e = P.name_sql(tc.column)
             aggs += [
-                F.count_if(_raw_missing(c)).alias(f"__m{i}"),
-                F.count_if(_failed(c, tc.rule, spark, tc.column)).alias(f"__f{i}"),
+                f"count_if({_raw_missing_sql(e)}) AS __m{i}",
+                f"count_if({_failed_sql(e, tc.rule, spark)}) AS __f{i}",
             ]
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(table).alias("table_name"),
-                    F.lit(tc.column).alias("column_name"),
-                    F.col("__rows").alias("checked_rows"),
-                    F.col(f"__m{i}").alias("missing_rows"),
-                    F.col(f"__f{i}").alias("failed_rows"),
-                )
-                for i, tc in enumerate(checks)
-            ]
-        )
-        parts.append(df.agg(*aggs).select(F.inline(entries)))
+            entries.append(
+                f"named_struct('table_name', {P.lit_sql(table)}, "
+                f"'column_name', {P.lit_sql(tc.column)}, 'checked_rows', __rows, "
+                f"'missing_rows', __m{i}, 'failed_rows', __f{i})"
+            )
+        parts.append(df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -228,18 +222,14 @@ def cast_failures(raw: dict[str, DataFrame]) -> DataFrame:
     for table, checks in _checks_by_table().items():
         df = raw[table]
         spark = df.sparkSession
-        key = F.col(ROW_KEYS[table]).cast("string")
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(tc.column).alias("column_name"),
-                    F.col(tc.column).cast("string").alias("raw_value"),
-                    _failed(F.col(tc.column), tc.rule, spark, tc.column).alias("failed"),
-                )
-                for tc in checks
-            ]
+        entries = ", ".join(
+            f"named_struct('column_name', {P.lit_sql(tc.column)}, "
+            f"'raw_value', CAST({P.name_sql(tc.column)} AS STRING), "
+            f"'failed', {_failed_sql(P.name_sql(tc.column), tc.rule, spark)})"
+            for tc in checks
         )
-        long = df.select(key.alias("row_key"), F.inline(entries))
+        key = f"CAST({P.name_sql(ROW_KEYS[table])} AS STRING) AS row_key"
+        long = df.selectExpr(key, f"inline(array({entries}))")
         parts.append(
             long.where("failed").select(
                 F.lit(table).alias("table_name"), "column_name", "row_key", "raw_value"

@@ -54,7 +54,7 @@ def infer_types(text: DataFrame, missing: Sequence[str] = P.MISSING_TOKENS) -> d
             F.count_if(present).alias(f"n{i}"),
             F.count_if(present & ~_is_int(c)).alias(f"i{i}"),
             F.count_if(present & ~_is_bool(c)).alias(f"b{i}"),
-            F.count_if(present & P.parse_instant(c).isNull()).alias(f"t{i}"),
+            F.count_if(present & F.expr(f"({P.instant_sql(P.name_sql(name))}) IS NULL")).alias(f"t{i}"),
         ]
     flags = text.agg(*aggs).first()
     types = {}
@@ -72,14 +72,15 @@ def infer_types(text: DataFrame, missing: Sequence[str] = P.MISSING_TOKENS) -> d
     return types
 
 
-def _typed(c: Column, type_name: str) -> Column:
+def _typed_column(name: str, type_name: str) -> Column:
+    c = P.name_sql(name)
     if type_name == "bigint":
-        return c.try_cast("bigint")
+        return F.expr(f"try_cast({c} AS BIGINT)")
     if type_name == "boolean":
-        return F.lower(c) == F.lit("true")
+        return F.expr(f"lower({c}) = 'true'")
     if type_name == "timestamp":
-        return P.parse_instant(c)
-    return c
+        return F.expr(P.instant_sql(c))
+    return F.col(c)
 
 
 def read_inferred_csv(
@@ -95,4 +96,4 @@ def read_inferred_csv(
         ]
     )
     types = infer_types(cleaned, missing)
-    return cleaned.select(*[_typed(F.col(f"`{n}`"), types[n]).alias(n) for n in names])
+    return cleaned.select(*[_typed_column(n, types[n]).alias(n) for n in names])

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clubflow.operators.profile import has_range, value_text
+from clubflow.functions.parsing import lit_sql, name_sql
+from clubflow.operators.profile import has_range
 from clubflow.plans.profiling import conform_table
 from clubflow.streaming import changelog
 
@@ -57,52 +58,38 @@ def _values_root(root: str) -> str:
     return f"{root.rstrip('/')}/values"
 
 
-def _distinct_text(c: Column, dt: T.DataType) -> Column:
-    """A text key that is equal exactly when two values are equal."""
-    return c.cast("string")
-
-
 def batch_stats(table: str, typed: DataFrame) -> DataFrame:
     """One row per column: the batch's rows, present values and range."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    fields = list(typed.schema.fields)
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count(c).alias(f"__n{i}"))
+    aggs = ["count(1) AS __rows"]
+    entries = []
+    for i, f in enumerate(typed.schema.fields):
+        e = name_sql(f.name)
+        aggs.append(f"count({e}) AS __n{i}")
         if has_range(f.dataType):
-            aggs += [value_text(F.min(c)).alias(f"__lo{i}"), value_text(F.max(c)).alias(f"__hi{i}")]
-    none = F.lit(None).cast("string")
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(f.name).alias("column_name"),
-                F.lit(i).alias("position"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col("__rows").alias("rows"),
-                F.col(f"__n{i}").alias("present"),
-                (F.col(f"__lo{i}") if has_range(f.dataType) else none).alias("min_value"),
-                (F.col(f"__hi{i}") if has_range(f.dataType) else none).alias("max_value"),
-            )
-            for i, f in enumerate(fields)
-        ]
-    )
-    return typed.agg(*aggs).select(F.inline(entries))
+            aggs += [f"CAST(min({e}) AS STRING) AS __lo{i}", f"CAST(max({e}) AS STRING) AS __hi{i}"]
+            lo, hi = f"__lo{i}", f"__hi{i}"
+        else:
+            lo = hi = "CAST(NULL AS STRING)"
+        entries.append(
+            f"named_struct('table_name', {lit_sql(table)}, 'column_name', {lit_sql(f.name)}, "
+            f"'position', {i}, 'data_type', {lit_sql(f.dataType.simpleString())}, "
+            f"'rows', __rows, 'present', __n{i}, 'min_value', {lo}, 'max_value', {hi})"
+        )
+    return typed.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def batch_values(table: str, typed: DataFrame) -> DataFrame:
-    """Distinct ``(table, column, value)`` of a batch; map-side partial aggregation dedups early."""
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                _distinct_text(F.col(f"`{f.name}`"), f.dataType).alias("value"),
-            )
-            for f in typed.schema.fields
-        ]
+    """Distinct ``(table, column, value)`` of a batch; map-side partial aggregation dedups early.
+
+    Values are keyed by their text form, which is equal exactly when the
+    typed values are equal (instants keep every fraction digit).
+    """
+    entries = ", ".join(
+        f"named_struct('column_name', {lit_sql(f.name)}, 'value', CAST({name_sql(f.name)} AS STRING))"
+        for f in typed.schema.fields
     )
-    long = typed.select(F.inline(entries)).where(F.col("value").isNotNull())
-    return long.select(F.lit(table).alias("table_name"), "column_name", "value").distinct()
+    long = typed.selectExpr(f"inline(array({entries}))").where("value IS NOT NULL")
+    return long.selectExpr(f"{lit_sql(table)} AS table_name", "column_name", "value").distinct()
 
 
 def apply_batch(

@@ -5,15 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
-
 from clubflow.functions import parsing as P
 from clubflow.functions.zones import is_valid_zone, localize
 
 
 def one_column(spark, values, f, type_name="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {type_name}")
-    return [r[0] for r in df.select(f(F.col("v"))).collect()]
+    return [r[0] for r in df.select(f("v")).collect()]
 
 
 def test_int_rule(spark):
@@ -79,15 +77,16 @@ def test_zone_rule(spark):
     ]
     df = spark.createDataFrame(rows, "t string, z string")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    got = [r[0] for r in df.select(localize(P.parse_instant(F.col("t")), F.col("z"), spark)).collect()]
+    df = df.withColumn("i", P.parse_instant("t"))
+    got = [r[0] for r in df.select(localize("i", "z", spark)).collect()]
     u = dt.datetime
     assert got == [u(2025, 8, 20, 7), None, None, None, None, None, u(2025, 7, 1, 14),
                    u(2025, 1, 1, 13), None]
-    valid = [r[0] for r in df.select(is_valid_zone(F.col("z"), spark)).collect()]
+    valid = [r[0] for r in df.select(is_valid_zone("z", spark)).collect()]
     assert valid[:5] == [True, False, False, False, None]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Makassar", "Australia/Sydney"])
 def test_known_zones_are_valid(spark, zone):
     df = spark.createDataFrame([(zone,)], "z string")
-    assert df.select(is_valid_zone(F.col("z"), spark)).first()[0] is True
+    assert df.select(is_valid_zone("z", spark)).first()[0] is True
