@@ -41,6 +41,8 @@ from clubflow.sources.raw import RAW_TABLES, read_raw_tables
 
 # Fixed-size code tables; every other table grows with the business.
 LOOKUP_TABLES = ("user_referral_statuses", "referral_rewards")
+# The fact table and the largest log, whose per-row work dominates the report.
+SPREAD_TABLES = ("user_referrals", "user_referral_logs")
 
 TITLE_CASED = (
     "transaction_status", "transaction_location", "transaction_type", "status_description",
@@ -75,7 +77,7 @@ def typed_inputs(
     ``reward_rule`` ``int`` keeps the report's typing, where ``10 days`` is
     NULL; ``leading`` takes the leading integer so ``10 days`` is 10.
     """
-    raw = {n: (df if n in LOOKUP_TABLES else spread_small(df)) for n, df in raw.items()}
+    raw = {n: (spread_small(df) if n in SPREAD_TABLES else df) for n, df in raw.items()}
     typed = {n: clean_table(df, n) for n, df in raw.items() if n != "paid_transactions"}
     if "paid_transactions" in raw:
         typed["paid_transactions"] = clean_table(
@@ -182,7 +184,7 @@ def enrich_typed(
     ``snapshots`` may supply already computed latest rows of some log tables
     (by table name), for example ones persisted once for a stream of batches.
     """
-    refs = spread_small(typed["user_referrals"]).withColumn(REFERRAL_INSTANT, F.col("referral_at"))
+    refs = typed["user_referrals"].withColumn(REFERRAL_INSTANT, F.col("referral_at"))
     spark = refs.sparkSession
     snap = dict(snapshots or {})
     for name, make in (
