@@ -70,14 +70,17 @@ PAYMENT_INSTANT = "_transaction_at_utc"
 
 
 def typed_inputs(
-    raw: Mapping[str, DataFrame], *, reward_rule: str = "int"
+    raw: Mapping[str, DataFrame], *, reward_rule: str = "int", spread: bool = True
 ) -> dict[str, DataFrame]:
     """Type the raw tables for enrichment.
 
     ``reward_rule`` ``int`` keeps the report's typing, where ``10 days`` is
     NULL; ``leading`` takes the leading integer so ``10 days`` is 10.
+    ``spread`` spreads the fact table and reward log over the cores when they
+    arrive in fewer splits than cores (see :func:`spread_small`).
     """
-    raw = {n: (spread_small(df) if n in SPREAD_TABLES else df) for n, df in raw.items()}
+    if spread:
+        raw = {n: (spread_small(df) if n in SPREAD_TABLES else df) for n, df in raw.items()}
     typed = {n: clean_table(df, n) for n, df in raw.items() if n != "paid_transactions"}
     if "paid_transactions" in raw:
         typed["paid_transactions"] = clean_table(
