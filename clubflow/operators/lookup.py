@@ -55,3 +55,19 @@ def spread_small(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def guarded_left_join(
+    left: DataFrame, right: DataFrame, guard: Column, condition: Column
+) -> DataFrame:
+    """Left join in which only rows passing ``guard`` (a test on ``left`` alone) can match.
+
+    Rows that fail the guard, or whose guard is NULL, keep NULL right-hand
+    columns without taking part in the join, so they are never shuffled for
+    it; the result equals ``left.join(right, guard & condition, "left")``.
+    """
+    can = F.coalesce(guard, F.lit(False))
+    matched = left.where(can).join(right, guard & condition, "left")
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+    rest = left.where(~can).select(*[left[c] for c in left.columns], *absent)
+    return matched.unionByName(rest)

@@ -1,14 +1,17 @@
 """Enrichment: every referral joined to its log, lookups, payment, lead and referrer.
 
-Join chain, all left outer equi-joins so no referral is dropped:
-
-1. newest reward log row      referral_id = user_referral_id
-2. status lookup              user_referral_status_id = status_id   (broadcast: size-checked)
-3. reward lookup              referral_reward_id = reward_id        (broadcast: size-checked)
-4. payments                   transaction_id, the referral's value kept; a payment id
-                              present k times gives k rows
-5. newest lead row            only where the raw source is exactly ``Lead``, referee_id = lead_id
-6. chosen member version      referrer_id = user_id
+Join chain, all left outer equi-joins so no referral is dropped. Each condition
+reads only referral columns and one other table, so the order does not change
+the rows; the guarded lead join runs first so that only ``Lead`` referrals are
+shuffled for it:
+
+* newest lead row            only where the raw source is exactly ``Lead``, referee_id = lead_id
+* newest reward log row      referral_id = user_referral_id
+* status lookup              user_referral_status_id = status_id   (broadcast: size-checked)
+* reward lookup              referral_reward_id = reward_id        (broadcast: size-checked)
+* payments                   transaction_id, the referral's value kept; a payment id
+                             present k times gives k rows
+* chosen member version      referrer_id = user_id
 
 Then the source category is derived from the raw source, seven text columns are
 title-cased, and five times are shown on the referrer's home-club wall clock.
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 
 from clubflow.functions import parsing as P
 from clubflow.functions.zones import is_valid_zone, localize, localize_sql, valid_zone_sql
-from clubflow.operators.lookup import left_lookup, spread_small
+from clubflow.operators.lookup import guarded_left_join, left_lookup, spread_small
 from clubflow.plans.cleaning import clean_table
 from clubflow.plans.snapshots import (
     latest_lead_of,
@@ -125,8 +128,9 @@ def join_transaction_of(refs: DataFrame, payments: DataFrame) -> DataFrame:
 
 def join_lead_guarded_of(refs: DataFrame, leads: DataFrame) -> DataFrame:
     latest = latest_lead_of(leads)
-    cond = (refs["referral_source"] == F.lit("Lead")) & (refs["referee_id"] == latest["lead_id"])
-    return refs.join(latest, cond, "left")
+    return guarded_left_join(
+        refs, latest, refs["referral_source"] == F.lit("Lead"), refs["referee_id"] == latest["lead_id"]
+    )
 
 
 def join_referrer_of(refs: DataFrame, users: DataFrame) -> DataFrame:
@@ -198,12 +202,16 @@ def enrich_typed(
         if name not in snap:
             snap[name] = make(typed[name])
     logs, leads, members = snap["user_referral_logs"], snap["lead_logs"], snap["user_logs"]
-    df = refs.join(logs, refs["referral_id"] == logs["user_referral_id"], "left")
+    # Each join's condition reads only referral columns and its own table, so the
+    # order does not change the rows. The guarded lead join goes first, on the raw
+    # referral rows, so that only referrals with source exactly Lead are shuffled for it.
+    df = guarded_left_join(
+        refs, leads, refs["referral_source"] == F.lit("Lead"), refs["referee_id"] == leads["lead_id"]
+    )
+    df = df.join(logs, df["referral_id"] == logs["user_referral_id"], "left")
     df = join_status_of(df, typed["user_referral_statuses"])
     df = join_reward_of(df, typed["referral_rewards"])
     df = join_transaction_of(df, typed["paid_transactions"])
-    lead_cond = (df["referral_source"] == F.lit("Lead")) & (df["referee_id"] == leads["lead_id"])
-    df = df.join(leads, lead_cond, "left")
     df = df.join(members, df["referrer_id"] == members["user_id"], "left")
     df = df.withColumn(
         "referral_source_category",
