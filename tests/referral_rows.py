@@ -54,3 +54,10 @@ class Tables:
 
     def frames(self, spark: SparkSession) -> dict[str, DataFrame]:
         return {t: frame(spark, t, r) for t, r in self.rows.items()}
+
+
+def write_tables(frames: dict[str, DataFrame], folder: str) -> str:
+    """Write raw frames as ``<folder>/<table>.parquet`` and return the folder."""
+    for name, df in frames.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return folder
