@@ -224,3 +224,44 @@ def csv_sink_report(
     out = path or scratch_dir(spark, "report-csv")
     write_report(referral_report(spark, data_dir, as_of), out)
     return read_csv(spark, out, REPORT_SCHEMA)
+
+
+def referral_source_monthly_outcomes(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Valid and invalid report rows per source category and local referral month.
+
+    Shows which acquisition channel (online, offline, a lead's own category)
+    produces invalid rewards, month by month.
+    """
+    report = referral_report(spark, data_dir, as_of).withColumn(
+        "referral_month", F.date_format("referral_at", "yyyy-MM")
+    )
+    return _verdict_counts(report, "referral_source_category", "referral_month")
+
+
+# Relative rank error of the latency percentiles: 1/10000 of the rows.
+LATENCY_ACCURACY = 10_000
+
+
+def reward_grant_latency(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Days from referral to a granted newest log row, per referrer home club.
+
+    ``granted_rows`` counts report rows whose newest log row granted the reward
+    and whose day count is known; the median and 90th percentile come from a
+    bounded-memory quantile sketch, so a club holding a large share of the rows
+    is summarised without gathering its values in one place.
+    """
+    rows = validated_rows(spark, data_dir, as_of).where(
+        F.col("is_reward_granted") & F.col("num_reward_days").isNotNull()
+    )
+    days = F.col("num_reward_days")
+    return rows.groupBy(F.col("homeclub").alias("referrer_homeclub")).agg(
+        F.count(F.lit(1)).alias("granted_rows"),
+        F.min(days).alias("min_days"),
+        F.percentile_approx(days, 0.5, LATENCY_ACCURACY).alias("median_days"),
+        F.percentile_approx(days, 0.9, LATENCY_ACCURACY).alias("p90_days"),
+        F.max(days).alias("max_days"),
+    )

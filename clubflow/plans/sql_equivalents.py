@@ -610,3 +610,10 @@ reach(node, label) AS (
 comp AS (SELECT node, min(label) AS ring_id FROM reach GROUP BY node)
 SELECT node AS member_id, ring_id, count(*) OVER (PARTITION BY ring_id) AS ring_size FROM comp
 """
+
+REFERRAL_SOURCE_MONTHLY_OUTCOMES_SQL = f"""
+SELECT referral_source_category, strftime(referral_at, '%Y-%m') AS referral_month,
+       count(*) AS report_rows, count_if(is_business_logic_valid) AS valid_rows,
+       count_if(NOT is_business_logic_valid) AS invalid_rows
+FROM ({REFERRAL_REPORT_SQL}) x GROUP BY ALL
+"""

@@ -108,3 +108,29 @@ def test_shared_table_profile(spark, small_dir, connections):
             if r["data_type"] == "double":
                 lo, hi = con.execute(f"SELECT min({c}), max({c}) FROM '{path}'").fetchone()
                 assert float(r["min_value"]) == lo and float(r["max_value"]) == hi
+
+
+def test_source_monthly_outcomes(spark, connections):
+    for data_dir, con in connections.items():
+        msg = diff(report.referral_source_monthly_outcomes(spark, data_dir), con,
+                   sql.REFERRAL_SOURCE_MONTHLY_OUTCOMES_SQL)
+        assert not msg, msg
+
+
+def test_reward_grant_latency_against_exact_quantiles(spark, small_dir):
+    import collections
+
+    rows = report.validated_rows(spark, small_dir).where(
+        "is_reward_granted AND num_reward_days IS NOT NULL"
+    ).select("homeclub", "num_reward_days").collect()
+    per_club = collections.defaultdict(list)
+    for club, days in rows:
+        per_club[club].append(days)
+    got = {r["referrer_homeclub"]: r for r in report.reward_grant_latency(spark, small_dir).collect()}
+    assert set(got) == set(per_club)
+    for club, values in per_club.items():
+        values.sort()
+        r = got[club]
+        assert (r["granted_rows"], r["min_days"], r["max_days"]) == (len(values), values[0], values[-1])
+        assert r["median_days"] in values and r["p90_days"] in values
+        assert values.index(r["median_days"]) <= len(values) // 2 + 1
