@@ -48,3 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/clubflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB instead of on the JVM heap.
+
+    The keyed streams keep one state row per referral for good (a log row
+    weeks late must still win), so their state grows with the data; RocksDB
+    holds it on local disk and checkpoints only changed files. The setting is
+    recorded in a query's checkpoint when the query first starts.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
