@@ -159,3 +159,50 @@ clean_referral_rewards = _clean_job("referral_rewards")
 def write_typed_table(df: DataFrame, path: str) -> None:
     """Write a typed table as Parquet, replacing earlier output at ``path``."""
     df.write.mode("overwrite").parquet(path)
+
+
+def cast_int_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The referral table's reward and status codes under the INT rule, by referral."""
+    prepare_session(spark)
+    return clean_table(read_raw(spark, data_dir, "user_referrals"), "user_referrals").select(
+        "referral_id", "referral_reward_id", "user_referral_status_id"
+    )
+
+
+def cast_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both flag columns under the BOOL rule: log rows' grant flag and member versions' deletion."""
+    prepare_session(spark)
+    logs = clean_table(read_raw(spark, data_dir, "user_referral_logs"), "user_referral_logs")
+    users = clean_table(read_raw(spark, data_dir, "user_logs"), "user_logs")
+    return logs.selectExpr(
+        "'user_referral_logs' AS table_name", "referral_log_id AS row_id", "is_reward_granted AS flag"
+    ).unionByName(
+        users.selectExpr("'user_logs' AS table_name", "user_log_id AS row_id", "is_deleted AS flag")
+    )
+
+
+def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The referral table's two times under the TS rule (UTC instants), by referral."""
+    prepare_session(spark)
+    return clean_table(read_raw(spark, data_dir, "user_referrals"), "user_referrals").select(
+        "referral_id", "referral_at", "updated_at"
+    )
+
+
+def localize_own_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three times shown in the zone on their own row: lead creation, membership expiry
+    and payment, each with its table, row key and zone."""
+    prepare_session(spark)
+    parts = [
+        ("lead_logs", "CAST(lead_log_id AS STRING)", "timezone_location", "lead_created_at"),
+        ("user_logs", "CAST(user_log_id AS STRING)", "timezone_homeclub", "membership_expired_date"),
+        ("paid_transactions", "transaction_id", "timezone_transaction", "transaction_at"),
+    ]
+    out = None
+    for table, key, zone, local in parts:
+        typed = clean_table(read_raw(spark, data_dir, table), table)
+        part = typed.selectExpr(
+            f"'{table}' AS table_name", f"{key} AS row_key", f"{zone} AS zone", f"{local} AS local_time"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -617,3 +617,35 @@ SELECT referral_source_category, strftime(referral_at, '%Y-%m') AS referral_mont
        count_if(NOT is_business_logic_valid) AS invalid_rows
 FROM ({REFERRAL_REPORT_SQL}) x GROUP BY ALL
 """
+
+# ---- single operators ------------------------------------------------------------------
+
+CAST_INT_LENIENT_SQL = f"""
+SELECT referral_id, referral_reward_id, user_referral_status_id FROM ({CLEAN_USER_REFERRALS_SQL}) r
+"""
+
+CAST_BOOLEAN_SQL = f"""
+SELECT 'user_referral_logs' AS table_name, referral_log_id AS row_id, is_reward_granted AS flag
+FROM ({CLEAN_REFERRAL_LOGS_SQL}) l
+UNION ALL
+SELECT 'user_logs' AS table_name, user_log_id AS row_id, is_deleted AS flag FROM ({CLEAN_USER_LOGS_SQL}) u
+"""
+
+PARSE_TIMESTAMP_SQL = f"""
+SELECT referral_id, referral_at, updated_at FROM ({CLEAN_USER_REFERRALS_SQL}) r
+"""
+
+LOCALIZE_OWN_ZONE_SQL = f"""
+SELECT 'lead_logs' AS table_name, CAST(lead_log_id AS VARCHAR) AS row_key,
+       timezone_location AS zone, lead_created_at AS local_time FROM ({CLEAN_LEAD_LOGS_SQL}) a
+UNION ALL
+SELECT 'user_logs', CAST(user_log_id AS VARCHAR), timezone_homeclub, membership_expired_date
+FROM ({CLEAN_USER_LOGS_SQL}) b
+UNION ALL
+SELECT 'paid_transactions', transaction_id, timezone_transaction, transaction_at
+FROM ({CLEAN_PAID_TRANSACTIONS_SQL}) c
+"""
+
+PROFILE_TABLE_SQL = " UNION ALL ".join(
+    _profile_column("user_referrals", c) for c in _RAW_LAYOUT["user_referrals"]
+)

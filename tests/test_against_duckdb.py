@@ -19,6 +19,11 @@ QUERIES = {
                                 sql.CLEAN_PAID_TRANSACTIONS_PUBLIC_SQL),
     "clean_referral_statuses": (cleaning.clean_referral_statuses, sql.CLEAN_REFERRAL_STATUSES_SQL),
     "clean_referral_rewards": (cleaning.clean_referral_rewards, sql.CLEAN_REFERRAL_REWARDS_SQL),
+    "cast_int_lenient": (cleaning.cast_int_lenient, sql.CAST_INT_LENIENT_SQL),
+    "cast_boolean": (cleaning.cast_boolean, sql.CAST_BOOLEAN_SQL),
+    "parse_timestamp": (cleaning.parse_timestamp, sql.PARSE_TIMESTAMP_SQL),
+    "localize_own_zone": (cleaning.localize_own_zone, sql.LOCALIZE_OWN_ZONE_SQL),
+    "profile_table": (profiling.profile_table_of_referrals, sql.PROFILE_TABLE_SQL),
     "latest_referral_log": (snapshots.latest_referral_log, sql.LATEST_REFERRAL_LOG_SQL),
     "latest_lead": (snapshots.latest_lead, sql.LATEST_LEAD_SQL),
     "latest_membership": (snapshots.latest_membership, sql.LATEST_MEMBERSHIP_SQL),
