@@ -51,10 +51,13 @@ def spread_small(df: DataFrame) -> DataFrame:
     rows; a large input already has more splits than cores and is left alone,
     so this never adds a shuffle at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def guarded_left_join(
