@@ -23,7 +23,7 @@ from clubflow.functions import parsing as P
 from clubflow.functions.zones import valid_zone_sql
 from clubflow.operators.lookup import spread_small
 from clubflow.plans.cleaning import clean_table
-from clubflow.plans.enrich import join_reward_of, join_status_of
+from clubflow.plans.enrich import SPREAD_TABLES, join_reward_of, join_status_of
 from clubflow.session import prepare_session, scratch_dir
 from clubflow.sources.raw import RAW_SCHEMAS, read_raw, read_stored
 
@@ -252,7 +252,8 @@ def cast_failure_report(
     under the session's checkpoint root.
     """
     prepare_session(spark)
-    raw = {t: spread_small(read_raw(spark, data_dir, t)) for t in ROW_KEYS}
+    raw = {t: read_raw(spark, data_dir, t) for t in ROW_KEYS}
+    raw.update({t: spread_small(raw[t]) for t in SPREAD_TABLES})
     quarantine_cast_failures(raw, quarantine_path or scratch_dir(spark, "cast-quarantine"))
     return cast_failure_counts(raw)
 
