@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubflow.functions import parsing as P
-from clubflow.functions.zones import is_valid_zone, localize, localize_sql, valid_zone_sql
+from clubflow.functions.zones import is_valid_zone, localize, localize_sql
 from clubflow.operators.lookup import guarded_left_join, left_lookup, spread_small
 from clubflow.plans.cleaning import clean_table
 from clubflow.plans.snapshots import (
@@ -152,7 +152,7 @@ ZONE_OK = "__zone_ok"
 
 
 def referrer_clock_sql(
-    spark: SparkSession, fallback_zone: str | None, zone_col: str = "timezone_homeclub"
+    fallback_zone: str | None, zone_col: str = "timezone_homeclub"
 ) -> tuple[str, str]:
     """SQL for the zone to localise referral times in, and the test that it is usable.
 
@@ -160,26 +160,17 @@ def referrer_clock_sql(
     with one, such rows use the fallback zone instead.
     """
     zone = P.name_sql(zone_col)
-    valid = valid_zone_sql(zone, spark)
     if fallback_zone is None:
         return zone, P.name_sql(ZONE_OK)
     return f"CASE WHEN {P.name_sql(ZONE_OK)} THEN {zone} ELSE {P.lit_sql(fallback_zone)} END", "true"
 
 
-def localised_sql(columns, spark: SparkSession, fallback_zone: str | None = None) -> dict[str, str]:
-    zone, ok = referrer_clock_sql(spark, fallback_zone)
+def localised_sql(columns, fallback_zone: str | None = None) -> dict[str, str]:
+    """SQL for each column's wall clock in the referrer's zone (needs the zone test column)."""
+    zone, ok = referrer_clock_sql(fallback_zone)
     return {c: localize_sql(P.name_sql(c), zone, ok) for c in columns}
 
 
-def latest_snapshots(typed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three log snapshots the enrichment joins: newest log, lead and member rows."""
-    return {
-        "user_referral_logs": latest_referral_log_of(typed["user_referral_logs"]),
-        "lead_logs": latest_lead_of(typed["lead_logs"]),
-        "user_logs": latest_membership_of(typed["user_logs"]),
-    }
-
-
 def enrich_typed(
     typed: Mapping[str, DataFrame],
     *,
@@ -219,7 +210,7 @@ def enrich_typed(
     )
     df = df.withColumn(ZONE_OK, is_valid_zone("timezone_homeclub", spark))
     changes = {c: P.title_sql(P.name_sql(c)) for c in TITLE_CASED}
-    changes.update(localised_sql(LOCALISED, spark, fallback_zone))
+    changes.update(localised_sql(LOCALISED, fallback_zone))
     df = df.withColumns({c: F.expr(sql) for c, sql in changes.items()})
     return df.select(*ENRICHED_COLUMNS, REFERRAL_INSTANT, PAYMENT_INSTANT)
 
@@ -341,7 +332,7 @@ def localize_joined_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     df = join_reward_of(df, t["referral_rewards"])
     df = join_referrer_of(df, t["user_logs"])
     df = df.withColumn(ZONE_OK, is_valid_zone("timezone_homeclub", spark))
-    clocks = localised_sql(LOCALISED, spark)
+    clocks = localised_sql(LOCALISED)
     return df.selectExpr("referral_id", *[f"{sql} AS {c}" for c, sql in clocks.items()])
 
 
@@ -371,7 +362,7 @@ def reward_days(spark: SparkSession, data_dir: str) -> DataFrame:
     df = join_latest_log_of(t["user_referrals"], t["user_referral_logs"])
     df = join_referrer_of(df, t["user_logs"])
     df = df.withColumn(ZONE_OK, is_valid_zone("timezone_homeclub", spark))
-    clocks = localised_sql(("referral_at", "reward_granted_at"), spark)
+    clocks = localised_sql(("referral_at", "reward_granted_at"))
     df = df.selectExpr("referral_id", *[f"{sql} AS {c}" for c, sql in clocks.items()])
     return df.withColumn("num_reward_days", calendar_days(F.col("reward_granted_at"), F.col("referral_at")))
 
