@@ -17,8 +17,38 @@ def test_report_plan_is_jvm_only_and_joins_by_key(spark, small_dir):
     assert "BroadcastHashJoin" in plan  # the status and reward lookups
 
 
-def test_scan_reads_only_needed_columns(spark, small_dir):
-    df = report.referrer_verdict_counts(spark, small_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    # The member table scan needs ids, zone, expiry, deletion and versions only.
-    assert "phone_number" not in plan.split("user_logs.parquet")[0].split("FileScan")[-1]
+def read_schemas(df) -> dict[str, set[str]]:
+    """Columns each Parquet scan reads, keyed by the raw table whose layout holds them."""
+    import re
+
+    from clubflow.sources.raw import RAW_SCHEMAS
+
+    out = {}
+    for line in physical_plan(df).splitlines():
+        found = re.search(r"FileScan parquet \[([^\]]*)\]", line)
+        if not found:
+            continue
+        cols = {c.split("#")[0] for c in found.group(1).split(",")}
+        tables = [t for t, sch in RAW_SCHEMAS.items() if cols <= set(sch.fieldNames())]
+        assert len(tables) == 1, (cols, tables)
+        out.setdefault(tables[0], set()).update(cols)
+    return out
+
+
+def test_scans_read_only_needed_columns(spark, small_dir):
+    scans = read_schemas(report.referrer_verdict_counts(spark, small_dir))
+    # The verdict needs the member's zone, expiry and deletion flag, not name or phone.
+    assert scans["user_logs"] == {"id", "user_id", "timezone_homeclub", "membership_expired_date",
+                                  "is_deleted"}
+    assert "preferred_location" not in scans["lead_logs"]
+    assert "referee_phone" not in scans["user_referrals"]
+
+
+def test_no_query_evaluates_python_or_builds_cartesian_products(spark, small_dir):
+    from test_against_duckdb import QUERIES
+
+    for name, (query, _) in QUERIES.items():
+        plan = physical_plan(query(spark, small_dir))
+        for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
+                       "BroadcastNestedLoopJoin", "PythonUDF"):
+            assert banned not in plan, f"{name} plans {banned}"
