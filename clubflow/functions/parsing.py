@@ -35,13 +35,17 @@ from pyspark.sql import functions as F
 # Text that spreadsheet and dataframe exports write for a missing value.
 MISSING_TOKENS = ("null", "NULL", "NaN", "nan", "N/A", "n/a", "NA", "None", "<NA>", "#N/A")
 
-TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
-HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
-NUM_TEXT = r"^([+-]?[0-9]+)(\.0*)?$"
-LEADING_INT = r"^([+-]?[0-9]+)"
-EDGE_SPACE = r"^\s+|\s+$"
+# Regular expressions of the rules. They use character classes instead of backslash
+# escapes, so they read the same whatever the session's string-literal escaping.
+TS_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+HAS_OFFSET = "(Z|[+-][0-9]{2}:[0-9]{2})$"
+DATE_ONLY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_TEXT = "^([+-]?[0-9]+)([.][0-9]*)?$"
+NUM_TEXT = "^([+-]?[0-9]+)([.]0*)?$"
+LEADING_INT = "^([+-]?[0-9]+)"
+# White space: space, tab, line feed, vertical tab, form feed, carriage return.
+_WS = "[ \t\n\x0b\x0c\r]"
+EDGE_SPACE = f"^{_WS}+|{_WS}+$"
 
 
 def lit_sql(text: str) -> str:

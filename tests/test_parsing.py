@@ -90,3 +90,20 @@ def test_zone_rule(spark):
 def test_known_zones_are_valid(spark, zone):
     df = spark.createDataFrame([(zone,)], "z string")
     assert df.select(is_valid_zone("z", spark)).first()[0] is True
+
+
+def test_rules_do_not_depend_on_literal_escaping(spark):
+    values = ["\t12\n", " 4.0", "2024-05-01T05:17:31.25Z", "2024-5-1", " TRUE "]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+
+    def run():
+        return df.select(P.parse_int("v"), P.parse_instant("v"), P.parse_bool("v")).collect()
+
+    before = run()
+    spark.conf.set("spark.sql.parser.escapedStringLiterals", "true")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.parser.escapedStringLiterals", "false")
+    assert before == after
+    assert [r[0] for r in before] == [12, 4, None, None, None]
