@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from clubflow.session import checkpoint_root
 
-MAX_ROUNDS = 200
+# The algorithm always converges (in O(log^2 n) rounds); this only stops a runaway loop.
+MAX_ROUNDS = 10_000
 
 
 def _oriented(edges: DataFrame, a: str, b: str) -> DataFrame:
