@@ -370,3 +370,23 @@ def reward_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_days(end: Column, start: Column) -> Column:
     """Midnights crossed from ``start`` to ``end`` (negative when ``end`` is earlier)."""
     return F.datediff(end, start).cast("int")
+
+
+def referrer_payment_zone_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched rows whose payment zone differs from the referrer's home-club zone.
+
+    The validity rules compare the payment's wall clock with the referral's wall
+    clock in the referrer's zone; where the two zones differ (both present,
+    compared as text), a payment seconds after a referral can read as before
+    it. One row per enriched row with a matched payment and such a difference.
+    """
+    df = enrich_referrals(spark, data_dir)
+    zones_differ = (
+        F.col("timezone_transaction").isNotNull()
+        & F.col("timezone_homeclub").isNotNull()
+        & (F.col("timezone_transaction") != F.col("timezone_homeclub"))
+    )
+    return df.where(zones_differ).select(
+        "referral_id", "transaction_id", "timezone_homeclub", "timezone_transaction",
+        "referral_at", "transaction_at",
+    )

@@ -12,7 +12,7 @@ or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clubflow.operators.latest import latest_per_key
@@ -71,3 +71,26 @@ def membership_active(
         "membership_expired_date",
         (F.col("membership_expired_date") > as_of_literal(as_of)).alias("is_active"),
     )
+
+
+def member_version_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member versions whose localised expiry is earlier than the version before them.
+
+    Versions are ordered by their id; a version counts when both its expiry and the
+    previous version's are known and its own is strictly earlier. Such versions
+    are why the report picks a member's furthest expiry rather than its newest
+    version. ``lag`` over the member's versions reads one row back, so a member
+    with very many versions needs no buffering of the whole group.
+    """
+    prepare_session(spark)
+    users = clean_table(read_raw(spark, data_dir, "user_logs"), "user_logs")
+    w = Window.partitionBy("user_id").orderBy("user_log_id")
+    expiry = F.col("membership_expired_date")
+    df = users.select(
+        "user_id",
+        F.lag("user_log_id").over(w).alias("previous_log_id"),
+        "user_log_id",
+        F.lag(expiry).over(w).alias("previous_expiry"),
+        expiry.alias("membership_expired_date"),
+    )
+    return df.where(F.col("membership_expired_date") < F.col("previous_expiry"))

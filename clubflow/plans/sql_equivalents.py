@@ -649,3 +649,20 @@ FROM ({CLEAN_PAID_TRANSACTIONS_SQL}) c
 PROFILE_TABLE_SQL = " UNION ALL ".join(
     _profile_column("user_referrals", c) for c in _RAW_LAYOUT["user_referrals"]
 )
+
+MEMBER_VERSION_REGRESSIONS_SQL = f"""
+SELECT * FROM (
+  SELECT user_id, lag(user_log_id) OVER w AS previous_log_id, user_log_id,
+         lag(membership_expired_date) OVER w AS previous_expiry, membership_expired_date
+  FROM ({CLEAN_USER_LOGS_SQL}) u
+  WINDOW w AS (PARTITION BY user_id ORDER BY user_log_id)
+) x WHERE membership_expired_date < previous_expiry
+"""
+
+REFERRER_PAYMENT_ZONE_MISMATCH_SQL = f"""
+SELECT referral_id, transaction_id, timezone_homeclub, timezone_transaction, referral_at,
+       transaction_at
+FROM ({ENRICH_REFERRALS_SQL}) e
+WHERE timezone_transaction IS NOT NULL AND timezone_homeclub IS NOT NULL
+  AND timezone_transaction <> timezone_homeclub
+"""

@@ -65,6 +65,10 @@ QUERIES = {
     "csv_sink_profile": (profiling.csv_sink_profile, sql.PROFILE_REPORT_SQL),
     "csv_sink_report": (report.csv_sink_report, sql.REFERRAL_REPORT_SQL),
     "referral_rings": (rings.referral_rings, sql.REFERRAL_RINGS_SQL),
+    "member_version_regressions": (snapshots.member_version_regressions,
+                                   sql.MEMBER_VERSION_REGRESSIONS_SQL),
+    "referrer_payment_zone_mismatch": (enrich.referrer_payment_zone_mismatch,
+                                       sql.REFERRER_PAYMENT_ZONE_MISMATCH_SQL),
 }
 
 
