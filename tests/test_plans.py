@@ -52,3 +52,12 @@ def test_no_query_evaluates_python_or_builds_cartesian_products(spark, small_dir
         for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                        "BroadcastNestedLoopJoin", "PythonUDF"):
             assert banned not in plan, f"{name} plans {banned}"
+
+
+def test_profile_scans_each_table_once(spark, small_dir):
+    from clubflow.plans import profiling
+
+    plan = physical_plan(profiling.profile_report(spark, small_dir))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 7
+    assert "Expand" in plan  # all of a table's distinct counts share one pass
