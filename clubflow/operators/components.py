@@ -60,12 +60,11 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _violations(e: DataFrame) -> int:
-    """Edges whose parent has a parent, plus nodes with more than one parent."""
-    parents = e.select(F.col("v").alias("p")).distinct()
-    chained = e.join(parents, "p", "left_semi").limit(1).count()
-    if chained:
-        return chained
-    return e.groupBy("v").count().where(F.col("count") > 1).limit(1).count()
+    """1 if some edge's parent has a parent or some node has two parents, else 0 (one job)."""
+    children = e.select(F.col("v").alias("p")).distinct()
+    chained = e.join(children, "p", "left_semi").select("v")
+    forked = e.groupBy("v").count().where(F.col("count") > 1).select("v")
+    return chained.unionByName(forked).limit(1).count()
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
