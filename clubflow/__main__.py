@@ -47,6 +47,7 @@ def run_quality(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job on a new session and stop the session."""
     parser = argparse.ArgumentParser(prog="clubflow", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="job", required=True)
     for name, helptext in (("report", "referral validation report"), ("profile", "column profile"),

@@ -137,6 +137,7 @@ def is_missing(name: str) -> Column:
 
 
 def null_if_missing(name: str) -> Column:
+    """MISSING rule: NULL for missing-value tokens and empty text, else the value."""
     return _column(name, null_if_missing_sql)
 
 

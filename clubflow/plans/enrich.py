@@ -108,25 +108,30 @@ def typed_inputs(
 
 
 def join_latest_log_of(refs: DataFrame, logs: DataFrame) -> DataFrame:
+    """Referrals left-joined to the newest row of each referral's typed log."""
     latest = latest_referral_log_of(logs)
     return refs.join(latest, refs["referral_id"] == latest["user_referral_id"], "left")
 
 
 def join_status_of(refs: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Referrals left-joined to the status lookup by integer code."""
     return left_lookup(refs, statuses, refs["user_referral_status_id"] == statuses["status_id"])
 
 
 def join_reward_of(refs: DataFrame, rewards: DataFrame) -> DataFrame:
+    """Referrals left-joined to the reward lookup by integer code."""
     return left_lookup(refs, rewards, refs["referral_reward_id"] == rewards["reward_id"])
 
 
 def join_transaction_of(refs: DataFrame, payments: DataFrame) -> DataFrame:
+    """Referrals left-joined to payments by transaction id, keeping the referral's own id."""
     key = "__payment_key"
     pays = payments.withColumnRenamed("transaction_id", key)
     return refs.join(pays, refs["transaction_id"] == pays[key], "left").drop(key)
 
 
 def join_lead_guarded_of(refs: DataFrame, leads: DataFrame) -> DataFrame:
+    """Referrals left-joined to the newest lead row, only where the raw source is ``Lead``."""
     latest = latest_lead_of(leads)
     return guarded_left_join(
         refs, latest, refs["referral_source"] == F.lit("Lead"), refs["referee_id"] == latest["lead_id"]
@@ -134,6 +139,7 @@ def join_lead_guarded_of(refs: DataFrame, leads: DataFrame) -> DataFrame:
 
 
 def join_referrer_of(refs: DataFrame, users: DataFrame) -> DataFrame:
+    """Referrals left-joined to the referrer's chosen member version."""
     latest = latest_membership_of(users)
     return refs.join(latest, refs["referrer_id"] == latest["user_id"], "left")
 
@@ -216,6 +222,7 @@ def enrich_typed(
 
 
 def enrich_referrals_of(typed: Mapping[str, DataFrame], **options) -> DataFrame:
+    """The enrichment columns without the hidden instants (see :func:`enrich_typed`)."""
     return enrich_typed(typed, **options).select(*ENRICHED_COLUMNS)
 
 

@@ -97,6 +97,7 @@ def validated_of(
 
 
 def report_of(validated: DataFrame) -> DataFrame:
+    """The 22 report columns, in order, from validated rows."""
     return validated.select(*[F.col(src).alias(out) for out, src in REPORT_COLUMNS])
 
 

@@ -35,6 +35,7 @@ def member_links(referrals: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def rings_of(referrals: DataFrame, members: DataFrame) -> DataFrame:
+    """Rings of two or more members from referral rows and member ids."""
     comps = connected_components(member_links(referrals, members), "a", "b")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("ring_size"))
     return comps.join(sizes, "component").select(

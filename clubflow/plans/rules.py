@@ -89,6 +89,7 @@ def fires(rule: Column) -> Column:
 
 
 def verdict(rules: dict[str, Column]) -> Column:
+    """False if an invalid rule fires, else true if a valid rule fires, else false."""
     any_invalid = F.lit(False)
     for name in INVALID_RULES:
         any_invalid = any_invalid | fires(rules[name])

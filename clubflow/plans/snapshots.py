@@ -22,14 +22,17 @@ from clubflow.sources.raw import read_raw
 
 
 def latest_referral_log_of(typed_logs: DataFrame) -> DataFrame:
+    """Newest typed log row per referral id (parsed time, then id)."""
     return latest_per_key(typed_logs, "user_referral_id", ["reward_granted_at", "referral_log_id"])
 
 
 def latest_lead_of(typed_leads: DataFrame) -> DataFrame:
+    """Newest typed lead row per lead id (localised creation time, then id)."""
     return latest_per_key(typed_leads, "lead_id", ["lead_created_at", "lead_log_id"])
 
 
 def latest_membership_of(typed_users: DataFrame) -> DataFrame:
+    """Member version with the furthest localised expiry per member (then highest id)."""
     return latest_per_key(typed_users, "user_id", ["membership_expired_date", "user_log_id"])
 
 

@@ -263,6 +263,7 @@ FROM ({VALIDATED_SQL}) x
 
 
 def single_rule_sql(name: str) -> str:
+    """One rule's value per enriched row."""
     return f"SELECT referral_id, {name} FROM ({VALIDATED_SQL}) x"
 
 
@@ -530,6 +531,7 @@ def _conformed(col: str) -> tuple[str, str]:
 
 
 def conformed_table_sql(table: str) -> str:
+    """A raw table typed by the profiling spec."""
     cols = ", ".join(f"{_conformed(c)[0]} AS {c.rstrip('*')}" for c in _RAW_LAYOUT[table])
     return f"SELECT {cols} FROM {table}"
 
