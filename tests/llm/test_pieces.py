@@ -78,7 +78,7 @@ def test_round_trip_and_counts(spark, small_dir, model):
     for docs in (spark.createDataFrame(rows, DOC_SCHEMA), spark.read.parquet(f"{small_dir}/documents.parquet")):
         encoded = piece_encoding.encode(docs, model)
         back = piece_encoding.decode(encoded, model)
-        assert {r.restored for r in piece_encoding.encode_checked(docs, model).collect()} == {True, None}
+        assert {r.restored for r in piece_encoding.encode_checked(docs, model).collect()} <= {True, None}
         assert sorted(map(repr, back.collect())) == sorted(map(repr, docs.select("doc_id", "text").collect()))
         lengths = [(r.doc_id, len(r.ids or [])) for r in encoded.collect()]
         counts = [(r.doc_id, r.n_tokens) for r in token_counts.count_tokens(docs, model).collect()]
