@@ -39,19 +39,19 @@ def line_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every row of ``docs`` without the lines of windows that already occur earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the
     same one. Needs ``doc_id`` and ``text``; returns ``doc_id``, ``text_key``
-    (hash of the original text), ``n_lines``, ``n_removed`` and ``text`` (the
-    kept lines, unchanged).
+    (hash of the original text), ``n_lines``, ``n_removed``, ``text`` (the kept
+    lines, unchanged) and the columns named in ``keep``.
 
     A NULL text stays NULL with 0 lines; an empty one is a single empty line.
     Documents with fewer lines than a window, and windows of blank lines only,
     lose nothing. Rows without an id come after all others. Rows that repeat an
     id count as one document, so an exact repeat of a row does not empty its
-    twin. Other columns are ignored. An empty table gives an empty result.
+    twin. Columns not named are ignored. An empty table gives an empty result.
     """
     windows = written(line_windows(docs, window), "line-windows")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "start")
@@ -69,7 +69,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .agg(F.collect_set("start").alias("starts"))
         .select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), "starts")
     )
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text", *keep)
     covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (window - 1))))
     lines = F.split("text", LINE_BREAK)
     kept = F.filter(lines, lambda line, i: ~F.array_contains("gone", i))
@@ -85,5 +85,6 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             n_lines.alias("n_lines"),
             F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
             F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, LINE_BREAK)).alias("text"),
+            *keep,
         )
     )

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from clubflow.llm.common import word_count, written
 
-# Slices of the hash range per source. A source with ten billion documents has 150,000 in a slice.
-SLICES = 1 << 16
+# Slices of the hash range per source. A source with ten billion documents has 2.5 million in a slice.
+SLICES = 1 << 12
 ORDER_SEED = 20_240_101
 MAX_REPEATS = 3
 
@@ -94,7 +94,7 @@ def mix(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
             _source_key(F.col("source")).alias("source_key"),
             word_count(F.col("text")).alias("size"),
             F.xxhash64(F.lit(ORDER_SEED), F.col("doc_id").cast("long"), "text").alias("place"),
-        ).withColumn("slice", F.shiftrightunsigned("place", 48).cast("int")),
+        ).withColumn("slice", F.floor(F.shiftrightunsigned("place", 32) / ((1 << 32) // SLICES)).cast("int")),
         "mix-sizes",
     )
     slices = written(rows.groupBy("source_key", "slice").agg(F.sum("size").alias("slice_size")), "mix-slices")

@@ -15,6 +15,8 @@ positions and are merged into maximal removal intervals.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,12 @@ WINDOWS_PER_BUCKET = 4_000_000
 BUNDLE_BYTES = 16 << 20
 
 _PACKED = "bucket int, hashes binary, docs binary, keys binary, starts binary, no_id binary"
-_MARKED = "doc_id long, text_key long, starts array<int>"
+_PACKED_ARROW = pa.schema(
+    [("bucket", pa.int32()), *[(c, pa.binary()) for c in ("hashes", "docs", "keys", "starts", "no_id")]]
+)
+_ROUTED_ARROW = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("docs", "keys", "starts", "no_id")]])
+_ROUTED = "part int, docs binary, keys binary, starts binary, no_id binary"
+_MARKED = "doc_id long, text_key int, starts array<int>"
 
 
 def window_hashes(words: list[bytes], length: int) -> np.ndarray:
@@ -59,6 +66,23 @@ def _base_to(exponent: int) -> np.uint64:
     return np.uint64(pow(int(BASE), exponent, 1 << 64))
 
 
+def _pack_starts(starts: np.ndarray, docs: np.ndarray, keys: np.ndarray) -> bytes:
+    """Start positions as gaps within a document, low bytes first: mostly small numbers, which compress well."""
+    gaps = starts.astype(np.int32)
+    same = (docs[1:] == docs[:-1]) & (keys[1:] == keys[:-1])
+    gaps[1:] -= np.where(same, gaps[:-1], 0)
+    return gaps.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack_starts(packed: bytes, docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    gaps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<i4").ravel().astype(np.int64)
+    new = np.ones(len(gaps), bool)
+    new[1:] = (docs[1:] != docs[:-1]) | (keys[1:] != keys[:-1])
+    total = np.cumsum(gaps)
+    lead = np.maximum.accumulate(np.where(new, np.arange(len(gaps)), 0))
+    return (total - total[lead] + gaps[lead]).astype(np.int32)
+
+
 def _groups(docs: np.ndarray, keys: np.ndarray, no_id: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
     """Marked windows as one row per document with its start positions."""
     order = np.lexsort((starts, keys, docs, no_id))
@@ -77,6 +101,30 @@ def _groups(docs: np.ndarray, keys: np.ndarray, no_id: np.ndarray, starts: np.nd
     )
 
 
+def _routed(docs: np.ndarray, keys: np.ndarray, no_id: np.ndarray, starts: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Marked windows packed by the part of the documents they belong to."""
+    part = (docs * 0x9E3779B1 + keys) % parts
+    order = np.lexsort((starts, keys, docs, no_id, part))
+    cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+    rows = []
+    for p in np.split(order, cuts[1:]) if len(order) else []:
+        packed = _pack_starts(starts[p], docs[p], keys[p])
+        row = (int(part[p[0]]), docs[p].tobytes(), keys[p].tobytes(), packed, no_id[p].tobytes())
+        rows.append(dict(zip(_ROUTED_ARROW.names, row)))
+    yield pa.RecordBatch.from_pylist(rows, _ROUTED_ARROW)
+
+
+def _arrays(row: dict) -> tuple[np.ndarray, ...]:
+    """(docs, keys, no_id, starts) of a packed row."""
+    docs, keys = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["keys"], np.int32)
+    return docs, keys, np.frombuffer(row["no_id"], np.uint8), _unpack_starts(row["starts"], docs, keys)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, list[dict]]]:
+    """Rows of sorted batches with the same number in ``column``."""
+    return ((n, list(rows)) for n, rows in groupby((r for b in batches for r in b.to_pylist()), itemgetter(column)))
+
+
 def _later(hashes, docs, keys, starts, no_id) -> tuple[np.ndarray, np.ndarray]:
     """Rows whose hash also starts earlier, and the rows to stand for their hash elsewhere."""
     order = np.argsort(hashes, kind="stable")
@@ -108,17 +156,20 @@ def _bundle(held: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
     rows = [(int(b), p) for b, p in zip(bucket[cuts], parts)]
     # Marked here already: sent along under a number that only says "pass on", spread over the tasks.
     rows += [(-1 - i, p) for i, p in enumerate(np.array_split(later, min(buckets, 8))) if len(p)]
-    columns = [(hashes, np.uint64), (docs, np.int64), (keys, np.int64), (starts, np.int32), (no_id, np.uint8)]
     for b, p in rows:
-        packed = [[(a[p].astype(t) if b >= 0 or i else a[:0]).tobytes()] for i, (a, t) in enumerate(columns)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([b], pa.int32()), *[pa.array(x, pa.binary()) for x in packed]],
-            ["bucket", "hashes", "docs", "keys", "starts", "no_id"],
-        )
+        row = {
+            "bucket": b,
+            "hashes": hashes[p].tobytes() if b >= 0 else b"",
+            "docs": docs[p].tobytes(),
+            "keys": keys[p].tobytes(),
+            "starts": _pack_starts(starts[p], docs[p], keys[p]),
+            "no_id": no_id[p].tobytes(),
+        }
+        yield pa.RecordBatch.from_pylist([row], _PACKED_ARROW)
 
 
 def repeated_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Start positions of windows that also start earlier: (doc_id, text_key, starts), several rows per document."""
+    """Start positions of windows that also start earlier: (doc_id, text_key, starts), one row per document that has any."""
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -133,7 +184,7 @@ def repeated_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                         (
                             hashes,
                             np.full(n, doc or 0, np.int64),
-                            np.full(n, key.as_py(), np.int64),
+                            np.full(n, key.as_py(), np.int32),
                             np.arange(n, dtype=np.int32),
                             np.full(n, doc is None, np.uint8),
                         )
@@ -146,35 +197,26 @@ def repeated_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             yield from _bundle(held, buckets)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = -1, []
-
-        def judged() -> Iterator[pa.RecordBatch]:
-            if held:
-                hashes, ids, keys, no_id, starts = (np.concatenate(x) for x in zip(*held))
-                later, _ = _later(hashes, ids, keys, starts, no_id)
-                if len(later):
-                    yield _groups(ids[later], keys[later], no_id[later], starts[later])
-
-        for batch in batches:
-            for row in batch.to_pylist():
-                arrays = tuple(
-                    np.frombuffer(row[c], t)
-                    for c, t in (("docs", np.int64), ("keys", np.int64), ("no_id", np.uint8), ("starts", np.int32))
-                )
-                if row["bucket"] < 0:
-                    yield _groups(*arrays)
-                    continue
-                if row["bucket"] != current:
-                    yield from judged()
-                    current, held = row["bucket"], []
-                held.append((np.frombuffer(row["hashes"], np.uint64), *arrays))
-        yield from judged()
+        for bucket, rows in _runs(batches, "bucket"):
+            if bucket < 0:  # marked by the task that hashed them
+                for row in rows:
+                    yield from _routed(*_arrays(row), buckets)
+                continue
+            hashes = np.concatenate([np.frombuffer(row["hashes"], np.uint64) for row in rows])
+            ids, keys, no_id, starts = (np.concatenate(x) for x in zip(*map(_arrays, rows)))
+            later, _ = _later(hashes, ids, keys, starts, no_id)
+            yield from _routed(ids[later], keys[later], no_id[later], starts[later], buckets)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _runs(batches, "part"):
+            yield _groups(*(np.concatenate(x) for x in zip(*map(_arrays, rows))))
 
     rows = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text")
+        F.col("doc_id").cast("long"), F.hash("text").alias("text_key"), F.col("text").cast("binary").alias("text")
     )
     packed = rows.mapInArrow(hash_windows, _PACKED).repartition(buckets, "bucket")
-    return packed.sortWithinPartitions("bucket").mapInArrow(mark, _MARKED)
+    marked = packed.sortWithinPartitions("bucket").mapInArrow(mark, _ROUTED).repartition(buckets, "part")
+    return marked.sortWithinPartitions("part").mapInArrow(gather, _MARKED)
 
 
 def covered_words(n_words: int, starts: np.ndarray, length: int) -> np.ndarray:
@@ -189,7 +231,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     """Each document without the words of windows that already occur earlier.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns
-    ``doc_id``, ``text_key`` (hash of the text), ``n_words``, ``n_removed``,
+    ``doc_id``, ``text_key`` (32-bit hash of the text), ``n_words``, ``n_removed``,
     ``kept`` (kept words joined by one space) and ``removed`` (the maximal
     removed intervals as [first word, word after the last]).
 
@@ -202,13 +244,22 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, n_bytes // (6 * WINDOWS_PER_BUCKET) + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     marked = repeated_windows(docs, length, buckets)
-    flat = marked.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text.as_py() or b"" for text in batch.column(2)]
+            packed = [pa.compress(text, codec="zstd", asbytes=True) for text in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(map(len, texts), pa.int64()), pa.array(packed, pa.binary())],
+                ["doc_id", "text_key", "n_bytes", "packed"],
+            )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, kept, removed = [], [], []
-            for text, starts in zip(batch.column(2), batch.column(3)):
-                words = (text.as_py() or b"").split()
+            for size, packed, starts in zip(*batch.columns[2:]):
+                size = size.as_py()
+                words = pa.decompress(packed.as_py(), size, "zstd", asbytes=True).split() if size else []
                 n_words.append(len(words))
                 if starts.is_valid:
                     gone = covered_words(len(words), np.asarray(starts.values), length)
@@ -230,14 +281,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
                 ["doc_id", "text_key", "n_words", "n_kept", "kept", "removed"],
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
-    of = flat.select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), "starts")
+    # Texts meet their marks in a shuffle; packed, they are two thirds of what Spark's own compression leaves.
+    texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    of = marked.select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), "starts")
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_key"))
     return (
-        texts.join(of, same, "left")
-        .select("doc_id", "text_key", "text", "starts")
+        texts.mapInArrow(pack, "doc_id long, text_key int, n_bytes long, packed binary")
+        .join(of, same, "left")
+        .select("doc_id", "text_key", "n_bytes", "packed", "starts")
         .mapInArrow(
-            cut, "doc_id long, text_key long, n_words long, n_kept long, kept string, removed array<array<int>>"
+            cut, "doc_id long, text_key int, n_words long, n_kept long, kept string, removed array<array<int>>"
         )
         .select("doc_id", "text_key", "n_words", (F.col("n_words") - F.col("n_kept")).alias("n_removed"), "kept", "removed")
     )

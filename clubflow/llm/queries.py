@@ -6,11 +6,12 @@ Parquet, runs one operator over a whole table and returns its result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubflow.llm import (
     embedding_dedup,
+    language_id,
     line_dedup,
     mixing,
     passage_dedup,
@@ -20,6 +21,7 @@ from clubflow.llm import (
     token_counts,
     topk,
 )
+from clubflow.llm import personal_data as personal_data_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +73,31 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of pieces and words of every document."""
     model = pieces.load_pieces(spark, pieces.default_model_path())
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), model)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    found = personal_data_search.find_personal_data(_table(spark, data_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    together = F.array_sort(F.concat("base", "learned"))
+    return found.select(
+        "doc_id",
+        *map(count, personal_data_search.KINDS),
+        F.sha2(personal_data_search.spelled(F.col("base")), 256).alias("base_sha256"),
+        personal_data_search.spelled(together).alias("spans"),
+        F.size("learned").cast("long").alias("n_learned"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, and whether it is in a known language at all."""
+    return language_id.document_languages(_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page by its text, its declared language and its address."""
+    model = language_id.fit(_table(spark, data_dir, "documents"))
+    return language_id.page_languages(_table(spark, data_dir, "pages"), model).drop("text_key")
