@@ -1 +1,8 @@
 """Corpus preparation for language-model training data: search, deduplication, mixing, tokens."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to the executors by value, so these need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubflow.session import scratch_dir
@@ -40,3 +41,8 @@ def reshuffled(left: Column, right: Column) -> Column:
     derived key that always agrees with the first needs a new shuffle.
     """
     return (left == right) & (F.hash(left) == F.hash(right))
+
+
+def shipped(spark: SparkSession, value: object) -> Broadcast:
+    """A broadcast of ``value`` in pickled form, which executors read without a copy of its class."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))

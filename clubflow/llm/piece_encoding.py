@@ -6,6 +6,7 @@ word once and remembers it, so the cost per document is a lookup per word.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubflow.llm.common import shipped
 from clubflow.llm.pieces import PieceModel
 
 # Words a task remembers; it starts over when there are more, so its memory stays bounded.
@@ -66,9 +68,9 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     A NULL text has NULL ids, an empty one an empty array. Rows are independent,
     so repeated rows and ids give repeated results. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = shipped(docs.sparkSession, model)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        lambda batches: _encoded(batches, shared.value, False), "doc_id long, ids array<int>"
+        lambda batches: _encoded(batches, pickle.loads(shared.value), False), "doc_id long, ids array<int>"
     )
 
 
@@ -78,19 +80,19 @@ def encode_checked(docs: DataFrame, model: PieceModel) -> DataFrame:
     NULL texts have no tokens and a NULL ``restored``. The check happens in the
     task that encodes, so the text is read once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = shipped(docs.sparkSession, model)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        lambda batches: _encoded(batches, shared.value, True),
+        lambda batches: _encoded(batches, pickle.loads(shared.value), True),
         "doc_id long, ids array<int>, n_tokens long, restored boolean",
     )
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id`` and ``text`` for every row of ``encoded`` (``doc_id``, ``ids``); NULL ids give a NULL text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = shipped(encoded.sparkSession, model)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value
+        pieces = pickle.loads(shared.value)
         table = pieces.decoding_table()
         for batch in batches:
             texts = [pieces.decode(np.asarray(x.values), table) if x.is_valid else None for x in batch.column(1)]

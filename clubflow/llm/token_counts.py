@@ -10,6 +10,7 @@ rest are new. A document's count is the sum of its words' terminal counts.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from os.path import commonprefix
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubflow.llm.common import shipped
 from clubflow.llm.piece_encoding import REMEMBERED_WORDS
 from clubflow.llm.pieces import PieceModel
 
@@ -62,10 +64,10 @@ def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     characters that follow, as the piece model cuts them. Rows are independent;
     other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = shipped(docs.sparkSession, model)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, known = shared.value, {}
+        pieces, known = pickle.loads(shared.value), {}
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_PER_TRIE):
                 part = batch.slice(at, DOCS_PER_TRIE)
