@@ -37,7 +37,8 @@ MISSING_TOKENS = ("null", "NULL", "NaN", "nan", "N/A", "n/a", "NA", "None", "<NA
 
 # Regular expressions of the rules. They use character classes instead of backslash
 # escapes, so they read the same whatever the session's string-literal escaping.
-TS_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+# "$" alone would also match before a final line break.
+TS_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$(?!(?s:.))"
 HAS_OFFSET = "(Z|[+-][0-9]{2}:[0-9]{2})$"
 DATE_ONLY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 INT_TEXT = "^([+-]?[0-9]+)([.][0-9]*)?$"

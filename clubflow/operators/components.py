@@ -19,11 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubflow.operators.lookup import reshuffled
 from clubflow.session import checkpoint_root
 
-# The algorithm always converges (in O(log^2 n) rounds); this only stops a runaway loop.
-MAX_ROUNDS = 10_000
-
 
 def _oriented(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Distinct (v, p) pairs with p < v; self-loops and NULL ends dropped."""
@@ -40,9 +38,9 @@ def _large_star(e: DataFrame) -> DataFrame:
         e.select(F.col("p").alias("u"), F.col("v").alias("w"))
     )
     mins = adj.groupBy("u").agg(F.min("w").alias("mw"))
-    mins = mins.select("u", F.least(F.col("u"), F.col("mw")).alias("m"))
+    mins = mins.select(F.col("u").alias("hub"), F.least(F.col("u"), F.col("mw")).alias("m"))
     return (
-        adj.join(mins, "u")
+        adj.join(mins, reshuffled(F.col("u"), F.col("hub")))
         .where(F.col("w") > F.col("u"))
         .select(F.col("w").alias("v"), F.col("m").alias("p"))
         .distinct()
@@ -50,13 +48,13 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    mins = e.groupBy("v").agg(F.min("p").alias("m"))
+    mins = e.groupBy("v").agg(F.min("p").alias("m")).withColumnRenamed("v", "hub")
     spokes = (
-        e.join(mins, "v")
+        e.join(mins, reshuffled(F.col("v"), F.col("hub")))
         .where(F.col("p") != F.col("m"))
         .select(F.col("p").alias("v"), F.col("m").alias("p"))
     )
-    return spokes.unionByName(mins.select("v", F.col("m").alias("p"))).distinct()
+    return spokes.unionByName(mins.select(F.col("hub").alias("v"), F.col("m").alias("p"))).distinct()
 
 
 def _violations(e: DataFrame) -> int:
@@ -75,11 +73,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     checkpoint_root(edges.sparkSession)
     e = _oriented(edges, a, b).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while _violations(e):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
-        if _violations(e) == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     roots = e.select(F.col("p").alias("node"), F.col("p").alias("component")).distinct()
     return e.select(F.col("v").alias("node"), F.col("p").alias("component")).unionByName(roots)

@@ -1,9 +1,7 @@
-"""Left lookup joins with a size-checked broadcast.
+"""Left joins to lookup and snapshot tables.
 
-A lookup side is broadcast only after its row count has been checked against
-a bound; the check reads at most ``max_rows + 1`` rows, and a lookup that is
-larger falls back to a shuffle join that adaptive execution may still turn
-into a broadcast from runtime statistics, or split when a key is skewed.
+Spark chooses how each join runs from table sizes: no side is broadcast by
+hint. Where a key can be hot, ``reshuffled`` keeps the join splittable.
 """
 
 from __future__ import annotations
@@ -11,55 +9,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup may have and still be shipped to every task.
-DEFAULT_BROADCAST_ROWS = 100_000
 
+def reshuffled(left: Column, right: Column) -> Column:
+    """An equality that makes a join shuffle both of its sides afresh.
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    Adaptive execution splits a skewed join key only when a shuffle made for
+    the join lies directly below each side. A side that was just grouped or
+    ranked by the key brings its own partitioning and prevents that; a second,
+    derived key that always agrees with the first needs a new shuffle.
+    """
+    return (left == right) & (F.hash(left) == F.hash(right))
 
 
-def left_lookup(
-    left: DataFrame,
-    right: DataFrame,
-    on: Column | str | list[str],
-    broadcast_rows: int | None = None,
-) -> DataFrame:
+def left_lookup(left: DataFrame, right: DataFrame, on: Column | str | list[str]) -> DataFrame:
     """Left outer join that keeps every left row.
 
-    With ``broadcast_rows`` set, the right side is broadcast when its row count
-    is within that bound. NULL keys never match; a key repeated on the right
-    repeats the left row, as SQL's LEFT JOIN does.
+    NULL keys never match; a key repeated on the right repeats the left row,
+    as SQL's LEFT JOIN does.
     """
-    if broadcast_rows is not None:
-        right = bounded_broadcast(right, broadcast_rows)
     return left.join(right, on, "left")
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread a frame over the session's cores when it arrives in fewer splits.
-
-    A small input stored as one Parquet row group is one split, and every
-    broadcast join and per-row expression downstream would run in that one
-    task. Below the default parallelism a round-robin repartition spreads the
-    rows; a large input already has more splits than cores and is left alone,
-    so this never adds a shuffle at scale.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(target) if splits < target else df
-
-
 def guarded_left_join(
     left: DataFrame, right: DataFrame, guard: Column, condition: Column
 ) -> DataFrame:

@@ -55,9 +55,6 @@ def _profile_batch(
     distinct_type = "BIGINT" if distinct == "exact" else "DOUBLE"
     for i, f in enumerate(fields):
         e = name_sql(f.name)
-        # A NaN is a missing number, as in the dataframe libraries the profile mirrors.
-        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            e = f"nanvl({e}, NULL)"
         if distinct == "exact":
             d = f"count(DISTINCT {e})"
         else:

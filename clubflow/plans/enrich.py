@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from clubflow.functions import parsing as P
 from clubflow.functions.zones import is_valid_zone, localize, localize_sql
-from clubflow.operators.lookup import guarded_left_join, left_lookup, spread_small
+from clubflow.operators.lookup import guarded_left_join, left_lookup, reshuffled
 from clubflow.plans.cleaning import clean_table
 from clubflow.plans.snapshots import (
     latest_lead_of,
@@ -44,8 +44,6 @@ from clubflow.sources.raw import RAW_TABLES, read_raw_tables
 
 # Fixed-size code tables; every other table grows with the business.
 LOOKUP_TABLES = ("user_referral_statuses", "referral_rewards")
-# The fact table and the largest log, whose per-row work dominates the report.
-SPREAD_TABLES = ("user_referrals", "user_referral_logs")
 
 TITLE_CASED = (
     "transaction_status", "transaction_location", "transaction_type", "status_description",
@@ -73,17 +71,13 @@ PAYMENT_INSTANT = "_transaction_at_utc"
 
 
 def typed_inputs(
-    raw: Mapping[str, DataFrame], *, reward_rule: str = "int", spread: bool = True
+    raw: Mapping[str, DataFrame], *, reward_rule: str = "int"
 ) -> dict[str, DataFrame]:
     """Type the raw tables for enrichment.
 
     ``reward_rule`` ``int`` keeps the report's typing, where ``10 days`` is
     NULL; ``leading`` takes the leading integer so ``10 days`` is 10.
-    ``spread`` spreads the fact table and reward log over the cores when they
-    arrive in fewer splits than cores (see :func:`spread_small`).
     """
-    if spread:
-        raw = {n: (spread_small(df) if n in SPREAD_TABLES else df) for n, df in raw.items()}
     typed = {n: clean_table(df, n) for n, df in raw.items() if n != "paid_transactions"}
     if "paid_transactions" in raw:
         typed["paid_transactions"] = clean_table(
@@ -134,14 +128,14 @@ def join_lead_guarded_of(refs: DataFrame, leads: DataFrame) -> DataFrame:
     """Referrals left-joined to the newest lead row, only where the raw source is ``Lead``."""
     latest = latest_lead_of(leads)
     return guarded_left_join(
-        refs, latest, refs["referral_source"] == F.lit("Lead"), refs["referee_id"] == latest["lead_id"]
+        refs, latest, refs["referral_source"] == F.lit("Lead"), reshuffled(refs["referee_id"], latest["lead_id"])
     )
 
 
 def join_referrer_of(refs: DataFrame, users: DataFrame) -> DataFrame:
     """Referrals left-joined to the referrer's chosen member version."""
     latest = latest_membership_of(users)
-    return refs.join(latest, refs["referrer_id"] == latest["user_id"], "left")
+    return refs.join(latest, reshuffled(refs["referrer_id"], latest["user_id"]), "left")
 
 
 def source_category(source: Column, lead_category: Column) -> Column:
@@ -203,13 +197,13 @@ def enrich_typed(
     # order does not change the rows. The guarded lead join goes first, on the raw
     # referral rows, so that only referrals with source exactly Lead are shuffled for it.
     df = guarded_left_join(
-        refs, leads, refs["referral_source"] == F.lit("Lead"), refs["referee_id"] == leads["lead_id"]
+        refs, leads, refs["referral_source"] == F.lit("Lead"), reshuffled(refs["referee_id"], leads["lead_id"])
     )
     df = df.join(logs, df["referral_id"] == logs["user_referral_id"], "left")
     df = join_status_of(df, typed["user_referral_statuses"])
     df = join_reward_of(df, typed["referral_rewards"])
     df = join_transaction_of(df, typed["paid_transactions"])
-    df = df.join(members, df["referrer_id"] == members["user_id"], "left")
+    df = df.join(members, reshuffled(df["referrer_id"], members["user_id"]), "left")
     df = df.withColumn(
         "referral_source_category",
         source_category(F.col("referral_source"), F.col("lead_source_category")),

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clubflow.operators.latest import latest_per_key
-from clubflow.operators.lookup import guarded_left_join, spread_small
+from clubflow.operators.lookup import guarded_left_join, reshuffled
 
 KEYS = st.sampled_from(["a", "b", "c", "null", None])
 ROWS = st.lists(st.tuples(KEYS, st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 5)), max_size=25)
@@ -41,8 +41,11 @@ def test_guarded_left_join_equals_plain_left_join(spark, left, right):
     assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, plain.collect()))
 
 
-def test_spread_small_leaves_many_splits_alone(spark):
-    wide = spark.range(0, 1000, 1, 64)
-    assert spread_small(wide) is wide
-    narrow = spark.range(0, 1000, 1, 1)
-    assert spread_small(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_hot_key_join_shuffles_both_sides_even_after_grouping(spark):
+    left = spark.range(100).selectExpr("id % 3 as k", "id")
+    right = left.groupBy("k").count().withColumnRenamed("k", "of")
+    joined = left.hint("merge").join(right, reshuffled(left["k"], right["of"]), "left")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    # One shuffle for the grouping and one for each side of the join.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert joined.count() == 100

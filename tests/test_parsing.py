@@ -46,12 +46,14 @@ def test_ts_rule(spark):
         "2024-05-01T05:17:31+07:00", "2024-05-01T05:17:31.123456Z", "2024-02-30T10:00:00Z",
         "2025-06-31", "31/05/2024 10:00", "N/A", "null", None, "2024-5-1", "2024-05",
         "2024-05-01T05:17:31.1234567Z", " 2024-05-01", "2024-02-29",
+        "2024-01-01T00:00:00Z\n", "2024-01-01\r\n",
     ]
     got = one_column(spark, values, P.parse_instant)
     assert got == [
         u(2024, 5, 1, 5, 17, 31), u(2024, 5, 1, 5, 17, 31, 250000), u(2024, 5, 1),
         u(2024, 5, 1, 5, 17, 31), u(2024, 4, 30, 22, 17, 31), u(2024, 5, 1, 5, 17, 31, 123456),
         None, None, None, None, None, None, None, None, None, None, u(2024, 2, 29),
+        None, None,
     ]
 
 

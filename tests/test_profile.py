@@ -20,8 +20,9 @@ def test_profile_matches_plain_counts(spark):
     assert prof["k"]["max_value"] == "3" and prof["k"]["data_type"] == "bigint"
     assert prof["s"]["null_count"] == 1 and prof["s"]["distinct_count"] == 2
     assert prof["s"]["min_value"] is None
-    assert prof["x"]["null_count"] == 2 and prof["x"]["distinct_count"] == 2
-    assert float(prof["x"]["min_value"]) == -2.0 and float(prof["x"]["max_value"]) == 1.5
+    # Only NULL is missing; NaN is a value, and the largest.
+    assert prof["x"]["null_count"] == 1 and prof["x"]["distinct_count"] == 3
+    assert float(prof["x"]["min_value"]) == -2.0 and prof["x"]["max_value"] == "NaN"
     assert prof["t"]["max_value"] == "2024-01-01 00:00:00.5"
     assert prof["t"]["min_value"] == "2024-01-01 00:00:00"
     assert prof["f"]["min_value"] == "false" and prof["f"]["max_value"] == "true"
