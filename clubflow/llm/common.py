@@ -6,8 +6,11 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubflow.operators.lookup import reshuffled
 from clubflow.session import scratch_dir
 
+__all__ = ["WORD_BREAK", "reshuffled", "shipped", "word_count", "written"]
+
 # Runs of these characters separate words: space, tab, line breaks, vertical tab, form feed.
 # Python's bytes.split() without arguments splits at exactly the same bytes.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -32,17 +35,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def reshuffled(left: Column, right: Column) -> Column:
-    """An equality that makes a join shuffle both of its sides afresh.
-
-    Adaptive execution splits a skewed join key only when a shuffle made for
-    the join lies directly below each side. A side that was just aggregated by
-    the key brings its own partitioning and prevents that; a second,
-    derived key that always agrees with the first needs a new shuffle.
-    """
-    return (left == right) & (F.hash(left) == F.hash(right))
-
-
 def shipped(spark: SparkSession, value: object) -> Broadcast:
     """A broadcast of ``value`` in pickled form, which executors read without a copy of its class."""
     return spark.sparkContext.broadcast(cloudpickle.dumps(value))
