@@ -7,8 +7,8 @@ shuffled for it:
 
 * newest lead row            only where the raw source is exactly ``Lead``, referee_id = lead_id
 * newest reward log row      referral_id = user_referral_id
-* status lookup              user_referral_status_id = status_id   (broadcast: size-checked)
-* reward lookup              referral_reward_id = reward_id        (broadcast: size-checked)
+* status lookup              user_referral_status_id = status_id   (Spark broadcasts it by size)
+* reward lookup              referral_reward_id = reward_id        (Spark broadcasts it by size)
 * payments                   transaction_id, the referral's value kept; a payment id
                              present k times gives k rows
 * chosen member version      referrer_id = user_id

@@ -195,8 +195,8 @@ def referrer_verdict_counts(
 ) -> DataFrame:
     """Valid and invalid report rows per referrer id (NULL and ``null`` apart).
 
-    A plain grouped count: partial aggregation on the map side means even the
-    referrer with a tenth of all referrals sends one row per map task.
+    A grouped count behind the referrer join, which may split a hot referrer
+    over several tasks; each task then sends one partial count per referrer.
     """
     return _verdict_counts(referral_report(spark, data_dir, as_of), "referrer_id")
 
