@@ -29,7 +29,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 # Windows that one task of the counting step should hold; sets the number of buckets.
 WINDOWS_PER_BUCKET = 4_000_000
 # Rows of text that one bundle of hashes is built from hold about this many bytes.
-BUNDLE_BYTES = 16 << 20
+BUNDLE_BYTES = 8 << 20
 
 _PACKED = "bucket int, hashes binary, docs binary, keys binary, starts binary, no_id binary"
 _PACKED_ARROW = pa.schema(
