@@ -67,19 +67,21 @@ class TrigramModel:
 def fit(labelled: DataFrame) -> TrigramModel:
     """Trigram tables from a bounded sample of ``labelled`` (``doc_id``, ``text``, ``lang``)."""
     rows = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        rows.select("lang", "doc_id")
-        .withColumn("place", F.row_number().over(order))
+    sizes = dict(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages are labelled")
+    languages = sorted(sizes)
+    # Thin out large languages by the hash of the id first, to about twice the sample, so that
+    # the exact cut below sorts few rows however many partitions the table has.
+    limits = [x for lang in languages for x in (F.lit(lang), F.lit(min(1.0, 2 * SAMPLE_PER_LANGUAGE / sizes[lang])))]
+    if limits:
+        rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.create_map(*limits)[F.col("lang")] * (1 << 30))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
+    sample = (
+        rows.withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_PER_LANGUAGE)
-        .select(F.col("doc_id").alias("of_id"), F.col("lang").alias("of_lang"))
+        .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
     )
-    languages = sorted(r[0] for r in chosen.select("of_lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages are labelled")
-    sample = rows.join(
-        F.broadcast(chosen), (F.col("doc_id") == F.col("of_id")) & (F.col("lang") == F.col("of_lang"))
-    ).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
     counts = np.full((len(languages) + 1, SLOTS), 0.02)
     octets = np.zeros(256)
     for row in sample.toLocalIterator():
