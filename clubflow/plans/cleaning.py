@@ -132,11 +132,6 @@ def clean_table(raw: DataFrame, name: str, extra: Mapping[str, str] | None = Non
     return raw.selectExpr(*cols)
 
 
-def clean_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Type every table of a raw table set (lazy; one projection each)."""
-    return {n: clean_table(df, n) for n, df in tables.items() if n in CLEAN_SPECS}
-
-
 def _clean_job(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         prepare_session(spark)

@@ -24,7 +24,7 @@ from clubflow.functions.zones import valid_zone_sql
 from clubflow.plans.cleaning import clean_table
 from clubflow.plans.enrich import join_reward_of, join_status_of
 from clubflow.session import prepare_session, scratch_dir
-from clubflow.sources.raw import RAW_SCHEMAS, read_raw, read_stored
+from clubflow.sources.raw import RAW_SCHEMAS, RawSchemaError, read_raw, read_stored
 
 
 def unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,10 +257,6 @@ def cast_failure_report(
     return cast_failure_counts(raw)
 
 
-class RawSchemaError(ValueError):
-    """A raw table lacks an expected column or stores it with another type."""
-
-
 _CHECK_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),

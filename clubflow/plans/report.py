@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubflow.plans.enrich import calendar_days, enrich_typed, load_typed
+from clubflow.functions import parsing as P
+from clubflow.operators.lookup import reshuffled
+from clubflow.plans.enrich import calendar_days, enrich_typed, load_typed, typed_inputs
 from clubflow.plans.rules import (
     RULE_NAMES,
     UTC_INSTANTS,
@@ -25,6 +27,8 @@ from clubflow.plans.rules import (
     with_rules,
 )
 from clubflow.plans.snapshots import as_of_literal
+from clubflow.session import prepare_session
+from clubflow.sources.exports import read_exports
 
 # Default reporting cut-off for membership expiry; callers pass their own.
 DEFAULT_AS_OF = "2025-07-01 00:00:00"
@@ -108,6 +112,17 @@ def referral_report(
     return report_of(validated_rows(spark, data_dir, as_of))
 
 
+def referral_report_from_csv(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, *, corrected: bool = False, multi_line: bool = True
+) -> DataFrame:
+    """The report over the seven CSV exports in ``folder``."""
+    prepare_session(spark)
+    typed = typed_inputs(
+        read_exports(spark, folder, multi_line=multi_line), reward_rule="leading" if corrected else "int"
+    )
+    return report_of(validated_of(typed, as_of, corrected=corrected))
+
+
 def referral_report_corrected(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -241,6 +256,73 @@ def referral_source_monthly_outcomes(
     return _verdict_counts(report, "referral_source_category", "referral_month")
 
 
+def rule_verdict_changes(
+    spark: SparkSession,
+    data_dir: str,
+    first_as_of: str = "2025-01-01 00:00:00",
+    second_as_of: str = "2026-01-01 00:00:00",
+) -> DataFrame:
+    """Referrals whose verdict differs between two cut-offs for membership expiry.
+
+    The tables are joined once; both verdicts are taken from the same rows.
+    ``changed_rows`` counts a referral's rows that differ, one per payment row.
+    """
+    rows = enrich_typed(load_typed(spark, data_dir))
+    for name, as_of in (("valid_at_first", first_as_of), ("valid_at_second", second_as_of)):
+        rows = with_rules(rows, as_of_literal(as_of)).withColumnRenamed(VERDICT, name).drop(*RULE_NAMES)
+    return (
+        rows.where(F.col("valid_at_first") != F.col("valid_at_second"))
+        .groupBy("referral_id")
+        .agg(
+            F.min("referrer_id").alias("referrer_id"),
+            F.min("membership_expired_date").alias("membership_expired_date"),
+            F.count("*").alias("changed_rows"),
+            F.min("valid_at_first").alias("valid_at_first"),
+            F.min("valid_at_second").alias("valid_at_second"),
+        )
+    )
+
+
+def lead_conversion_by_source(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Lead rows, and how many of their leads were referred and validly so, per source category and month.
+
+    A lead counts as referred when a referral with the raw source ``Lead`` names
+    it as referee. Rows are counted per lead first, so that distinct leads need
+    no second shuffle of the history.
+    """
+    typed = load_typed(spark, data_dir)
+    # Only referrals with the raw source Lead are joined to a lead.
+    referred = (
+        validated_of(typed, as_of)
+        .where(F.col("lead_id").isNotNull())
+        .groupBy(F.col("lead_id").alias("referred_id"))
+        .agg(F.max(VERDICT).alias("valid"))
+    )
+    leads = (
+        typed["lead_logs"]
+        .groupBy(
+            "lead_id",
+            P.title_case("lead_source_category").alias("lead_source_category"),
+            F.date_format("lead_created_at", "yyyy-MM").alias("lead_month"),
+        )
+        .agg(F.count("*").alias("n"))
+    )
+    is_referred = F.col("referred_id").isNotNull()
+    return (
+        leads.join(referred, reshuffled(F.col("lead_id"), F.col("referred_id")), "left")
+        .groupBy("lead_source_category", "lead_month")
+        .agg(
+            F.sum("n").alias("lead_rows"),
+            F.sum(F.when(is_referred, F.col("n")).otherwise(0)).alias("referred_rows"),
+            F.count("*").alias("leads"),
+            F.count_if(is_referred).alias("referred_leads"),
+            F.count_if(F.col("valid")).alias("valid_leads"),
+        )
+    )
+
+
 # Relative rank error of the latency percentiles: 1/10000 of the rows.
 LATENCY_ACCURACY = 10_000
 

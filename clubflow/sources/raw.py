@@ -8,7 +8,7 @@ push filters down.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -60,26 +60,35 @@ PROFILE_TABLE_ORDER: tuple[str, ...] = (
 )
 
 
+class RawSchemaError(ValueError):
+    """A raw table lacks an expected column or stores it with another type."""
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table from ``<data_dir>/<name>.parquet`` with its declared schema."""
+    """One raw table from ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    A scan gives NULL for a declared column that the files lack, so the stored
+    schema is read first, and the run stops if a column is missing or mistyped.
+    """
+    stored = {f.name: f.dataType for f in read_stored(spark, data_dir, name).schema.fields}
+    bad = [f.name for f in RAW_SCHEMAS[name].fields if stored.get(f.name) != f.dataType]
+    if bad:
+        raise RawSchemaError(f"{name} lacks these columns or stores them with another type: {', '.join(bad)}")
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_raw_tables(
     spark: SparkSession, data_dir: str, names: tuple[str, ...] = RAW_TABLES
 ) -> dict[str, DataFrame]:
-    """The named raw tables as a name-to-DataFrame mapping (lazy; nothing is read yet)."""
-    return {n: read_raw(spark, data_dir, n) for n in names}
+    """The named raw tables as a name-to-DataFrame mapping; only their schemas are read yet."""
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return dict(zip(names, pool.map(lambda n: read_raw(spark, data_dir, n), names)))
 
 
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the types it is stored with (for schema checks and shared tables)."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def subset(tables: Mapping[str, DataFrame], *names: str) -> dict[str, DataFrame]:
-    return {n: tables[n] for n in names}
