@@ -39,6 +39,8 @@ _OTHER_FORM = r"(?<![^\x00-\x20])[^\x00-\x200-9@]*+[0-9@][^\x00-\x20]*+"
 _NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]", OTHER: r"[0-9@]"}
 CONTEXT_CHARS = 60
 MIN_DIGITS = 5
+# A string of unknown kind says this much against a pattern, a known identifier of another kind says 1.
+UNLABELLED_WEIGHT = 0.2
 
 
 def _valid(kind: Column, match: Column) -> Column:
@@ -110,9 +112,12 @@ def learn_identifiers(
 
     ``instances`` has ``value``, ``context`` and ``kind`` ("other" for unlabelled
     strings). A pattern's confidence for a kind is the summed score of the
-    distinct values it leads to over their number plus one; a value's score is
-    the mean confidence of the patterns that lead to it, seeds keep score one.
-    Only patterns with ``min_support`` values and ``min_confidence`` teach.
+    distinct values it leads to, over that sum plus the evidence against it plus
+    one. Values known as another kind are full evidence against a pattern, those
+    of unknown kind count ``UNLABELLED_WEIGHT``. Only patterns with
+    ``min_support`` values and ``min_confidence`` teach. A value's score is the
+    confidence of the best of them that leads to it, whatever else it follows;
+    seeds keep score one.
     """
     edges = written(
         instances.where("context != ''").select("value", "context", "kind").distinct()
@@ -120,19 +125,23 @@ def learn_identifiers(
         "identifier-patterns",
     )
     scores = edges
+
+    def against(kind: str) -> Column:
+        return F.greatest(*[F.col(k) for k in KINDS if k != kind], (1 - F.col(kind)) * UNLABELLED_WEIGHT)
+
     for _ in range(rounds):
         patterns = scores.groupBy("context").agg(
-            F.count("*").alias("support"), *[(F.sum(k) / (F.count("*") + 1)).alias(f"{k}_trust") for k in KINDS]
+            F.count("*").alias("support"),
+            *[(F.sum(k) / (F.sum(F.col(k) + against(k)) + 1)).alias(f"{k}_trust") for k in KINDS],
         )
         trusted = patterns.where((F.col("support") >= min_support) & (F.greatest(*[f"{k}_trust" for k in KINDS]) >= min_confidence))
-        # An untrusted pattern counts as evidence against its values.
         values = (
             edges.where(F.col("kind") == OTHER)
-            .join(trusted.withColumnRenamed("context", "of"), reshuffled(F.col("context"), F.col("of")), "left")
+            .join(trusted.withColumnRenamed("context", "of"), reshuffled(F.col("context"), F.col("of")))
             .groupBy("value")
-            .agg(*[F.avg(F.coalesce(f"{k}_trust", F.lit(0.0))).alias(f"{k}_score") for k in KINDS])
+            .agg(*[F.max(f"{k}_trust").alias(f"{k}_score") for k in KINDS])
         )
-        values = written(values.where(F.greatest(*[f"{k}_score" for k in KINDS]) > 0), "identifier-scores")
+        values = written(values, "identifier-scores")
         scores = edges.join(values.withColumnRenamed("value", "of"), reshuffled(F.col("value"), F.col("of")), "left").select(
             "context", *[F.greatest(F.col(k), F.coalesce(f"{k}_score", F.lit(0.0))).alias(k) for k in KINDS]
         )

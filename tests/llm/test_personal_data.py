@@ -67,6 +67,32 @@ def test_context_reveals_identifiers_of_another_form(spark):
     assert len(got) == len(rows)
 
 
+def learned(spark, rows, **settings):
+    instances = spark.createDataFrame(rows, "value string, context string, kind string")
+    return {r.value: r.kind for r in personal_data.learn_identifiers(instances, **settings).collect()}
+
+
+def test_other_contexts_and_unseen_strings_do_not_hide_identifiers(spark):
+    # Made-up addresses.
+    rows = [(f"user{i}@example.com", "mailto:", "email") for i in range(30)]
+    rows += [(f"user{i}(at)example12345", "mailto:", "other") for i in range(3)]
+    rows += [("user0(at)example12345", f"word{i}", "other") for i in range(20)]
+    assert learned(spark, rows) == {f"user{i}(at)example12345": "email" for i in range(3)}
+    # A word that mostly leads to strings of unknown kind, or to several kinds, teaches nothing.
+    rows = [(f"user{i}@example.com", "the", "email") for i in range(30)] + [(f"{i + 10000}", "the", "other") for i in range(60)]
+    rows += [(f"user{i}@example.com", "at", "email") for i in range(30)] + [(f"10.0.0.{i}", "at", "ip") for i in range(10)]
+    assert learned(spark, [*rows, ("12345", "at", "other")]) == {}
+
+
+def test_learned_identifiers_reveal_further_contexts(spark):
+    # Made-up addresses; the last one only follows a word that no address of the plain form follows.
+    rows = [(f"user{i}@example.com", "mailto:", "email") for i in range(60)]
+    rows += [(f"user{i}(at)example12345", c, "other") for i in range(15) for c in ("mailto:", "contact:")]
+    rows += [("last(at)example12345", "contact:", "other")]
+    assert "last(at)example12345" not in learned(spark, rows, rounds=1)
+    assert learned(spark, rows, rounds=2)["last(at)example12345"] == "email"
+
+
 def test_digests(spark, small_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     for r in queries.personal_data(spark, small_dir).collect():
