@@ -35,8 +35,15 @@ FORMS = {
 # Strings that could be an identifier of an unknown form: no space, and an @ or a digit.
 OTHER = "other"
 _OTHER_FORM = r"(?<![^\x00-\x20])[^\x00-\x200-9@]*+[0-9@][^\x00-\x20]*+"
+# Digit groups with single spaces between them, as in 555 123 4567 or (0171) 123-4567; candidates like the above.
+GROUPED = "grouped"
+_DIGITS = r"\(?[0-9]++(?:[().-]{1,2}[0-9]++)*+\)?+"
+_GROUPED_FORM = rf"(?<![^\x00-\x20]){_DIGITS}(?:\x20{_DIGITS}(?![\p{{L}}\p{{N}}@_]))++"
 # Cheap tests that spare most texts the search for a form.
-_NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]", OTHER: r"[0-9@]"}
+_NEEDS = {
+    "email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]", OTHER: r"[0-9@]",
+    GROUPED: r"[0-9]\)?\x20\(?[0-9]",
+}
 CONTEXT_CHARS = 60
 MIN_DIGITS = 5
 # A string of unknown kind says this much against a pattern, a known identifier of another kind says 1.
@@ -51,7 +58,7 @@ def _valid(kind: Column, match: Column) -> Column:
         F.when(kind == "ip", match.rlike(rf"^{octet}(?:\.{octet}){{3}}$"))
         .when(kind == "card", F.length(digits).between(16, 19) & F.call_function("luhn_check", digits))
         .when(kind == "phone", F.length(digits).between(8, 15))
-        .when(kind == OTHER, match.contains("@") | (F.length(digits) >= MIN_DIGITS))
+        .when(kind.isin(OTHER, GROUPED), match.contains("@") | (F.length(digits) >= MIN_DIGITS))
         .otherwise(True)
     )
 
@@ -59,7 +66,7 @@ def _valid(kind: Column, match: Column) -> Column:
 def _matches(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, kind, start, end, value, context) of every valid match; positions in code points."""
     searches = []
-    for kind, form in [*FORMS.items(), (OTHER, _OTHER_FORM)]:
+    for kind, form in [*FORMS.items(), (OTHER, _OTHER_FORM), (GROUPED, _GROUPED_FORM)]:
         found = F.regexp_extract_all("text", F.lit(form), F.lit(0))
         gaps = F.transform(
             F.split("text", form, -1),
@@ -86,22 +93,30 @@ def _matches(docs: DataFrame) -> DataFrame:
             "doc_id", "text_key", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value",
             last_word.alias("context"),
         )
+        .withColumn("kind", F.when(F.col("kind") == GROUPED, OTHER).otherwise(F.col("kind")))
     )
 
 
 def _apart(found: DataFrame) -> DataFrame:
-    """Rows of kind "other" that touch no match of a known kind in their document."""
+    """Rows of kind "other" that touch no match of a known kind in their document.
+
+    The first group of a longer number loses its context, which speaks for the whole number.
+    """
     base = F.col("kind") != OTHER
     order = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
     ended = F.max(F.when(base, F.col("end"))).over(order)
     later = Window.partitionBy("doc_id", "text_key").orderBy(F.desc("start"), F.desc("end"))
     begins = F.min(F.when(base, F.col("start"))).over(later)
+    longest = F.max("end").over(Window.partitionBy("doc_id", "text_key", "start"))
     return (
         found.withColumn("ended", F.coalesce(ended, F.lit(0)))
         .withColumn("begins", begins)
         .where((F.col("kind") == OTHER) & (F.col("ended") <= F.col("start")))
         .where(F.col("begins").isNull() | (F.col("begins") >= F.col("end")))
         .drop("ended", "begins")
+        .withColumn("longest", longest)
+        .withColumn("context", F.when(F.col("end") == F.col("longest"), F.col("context")).otherwise(""))
+        .drop("longest")
     )
 
 
@@ -168,8 +183,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     learned = learn_identifiers(found.where(F.col("kind") != OTHER).unionByName(others)).select(
         F.col("value").alias("of"), F.col("kind").alias("learned_kind")
     )
-    extra = others.join(learned, reshuffled(F.col("value"), F.col("of"))).select(
-        "doc_id", "text_key", F.col("learned_kind").alias("kind"), "start", "end", F.lit(False).alias("by_form")
+    # Of a number and its groups only the number counts.
+    longer_first = Window.partitionBy("doc_id", "text_key").orderBy("start", F.desc("end"))
+    ended = F.max("end").over(longer_first.rowsBetween(Window.unboundedPreceding, -1))
+    extra = (
+        others.join(learned, reshuffled(F.col("value"), F.col("of")))
+        .withColumn("ended", F.coalesce(ended, F.lit(0)))
+        .where(F.col("ended") <= F.col("start"))
+        .select("doc_id", "text_key", F.col("learned_kind").alias("kind"), "start", "end", F.lit(False).alias("by_form"))
     )
     spans = found.where(F.col("kind") != OTHER).select("doc_id", "text_key", "kind", "start", "end", F.lit(True).alias("by_form"))
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))

@@ -67,6 +67,16 @@ def test_context_reveals_identifiers_of_another_form(spark):
     assert len(got) == len(rows)
 
 
+def test_context_reveals_numbers_written_in_groups(spark):
+    # Made-up phone numbers.
+    rows = [(i, f"phone: +1 729 555 {1000 + i} and more") for i in range(30)]
+    texts = ["phone: 555 123 4567, or later", "phone: (0171) 123-4567.", "phone: 01711 234567 now", "some 01711 people", "1 " * 4000]
+    rows += [(100 + i, text) for i, text in enumerate(texts)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.learned] for r in found if r.learned}
+    assert got == {100: [("phone", 7, 19)], 101: [("phone", 7, 22)], 102: [("phone", 7, 19)]}
+
+
 def learned(spark, rows, **settings):
     instances = spark.createDataFrame(rows, "value string, context string, kind string")
     return {r.value: r.kind for r in personal_data.learn_identifiers(instances, **settings).collect()}
