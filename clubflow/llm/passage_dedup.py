@@ -8,7 +8,8 @@ document with a smaller id, or further up in the same document.
 Only hashes and positions are shuffled, packed by bucket of the hash. Each task
 first keeps the earliest occurrence of a hash among its own rows and marks the
 later ones itself, so a passage that a third of the corpus repeats reaches its
-bucket once per task. Marked windows return to their documents as start
+bucket once per task. Windows marked there travel by the part of their document,
+over all tasks, and are passed on one packed row at a time. Marked windows return to their documents as start
 positions and are merged into maximal removal intervals.
 """
 
@@ -103,7 +104,8 @@ def _groups(docs: np.ndarray, keys: np.ndarray, no_id: np.ndarray, starts: np.nd
 
 def _routed(docs: np.ndarray, keys: np.ndarray, no_id: np.ndarray, starts: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     """Marked windows packed by the part of the documents they belong to."""
-    part = (docs * 0x9E3779B1 + keys) % parts
+    # The high bits of the product, so that evenly spaced ids of equal texts spread as well.
+    part = (((docs + keys).astype(np.uint64) * BASE >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
     order = np.lexsort((starts, keys, docs, no_id, part))
     cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
     rows = []
@@ -114,6 +116,15 @@ def _routed(docs: np.ndarray, keys: np.ndarray, no_id: np.ndarray, starts: np.nd
     yield pa.RecordBatch.from_pylist(rows, _ROUTED_ARROW)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows of batches one by one, binary values as buffers that are not copied."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            values = [column[i] for column in batch.columns]
+            values = [v.as_buffer() if isinstance(v, pa.BinaryScalar) else v.as_py() for v in values]
+            yield dict(zip(batch.schema.names, values))
+
+
 def _arrays(row: dict) -> tuple[np.ndarray, ...]:
     """(docs, keys, no_id, starts) of a packed row."""
     docs, keys = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["keys"], np.int32)
@@ -122,7 +133,7 @@ def _arrays(row: dict) -> tuple[np.ndarray, ...]:
 
 def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, list[dict]]]:
     """Rows of sorted batches with the same number in ``column``."""
-    return ((n, list(rows)) for n, rows in groupby((r for b in batches for r in b.to_pylist()), itemgetter(column)))
+    return ((n, list(rows)) for n, rows in groupby(_rows(batches), itemgetter(column)))
 
 
 def _later(hashes, docs, keys, starts, no_id) -> tuple[np.ndarray, np.ndarray]:
@@ -146,26 +157,27 @@ def _later(hashes, docs, keys, starts, no_id) -> tuple[np.ndarray, np.ndarray]:
 
 def _bundle(held: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
     hashes, docs, keys, starts, no_id = (np.concatenate([x[i] for x in held]) for i in range(5))
+    held.clear()  # a second copy of every array
     later, first = _later(hashes, docs, keys, starts, no_id)
     bucket = ((hashes[first] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
     # Position order inside a bucket keeps ids and starts compressible.
     order = np.lexsort((first, bucket))
     first, bucket = first[order], bucket[order]
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    parts = np.split(first, cuts[1:]) if len(first) else []
-    rows = [(int(b), p) for b, p in zip(bucket[cuts], parts)]
-    # Marked here already: sent along under a number that only says "pass on", spread over the tasks.
-    rows += [(-1 - i, p) for i, p in enumerate(np.array_split(later, min(buckets, 8))) if len(p)]
-    for b, p in rows:
+    for p in np.split(first, cuts[1:]) if len(first) else []:
         row = {
-            "bucket": b,
-            "hashes": hashes[p].tobytes() if b >= 0 else b"",
+            "bucket": int((hashes[p[0]] >> np.uint64(32)) % np.uint64(buckets)),
+            "hashes": hashes[p].tobytes(),
             "docs": docs[p].tobytes(),
             "keys": keys[p].tobytes(),
             "starts": _pack_starts(starts[p], docs[p], keys[p]),
             "no_id": no_id[p].tobytes(),
         }
         yield pa.RecordBatch.from_pylist([row], _PACKED_ARROW)
+    # Marked here already: rows without hashes, whose bucket is the part of their documents.
+    for batch in _routed(docs[later], keys[later], no_id[later], starts[later], buckets):
+        for row in batch.to_pylist():
+            yield pa.RecordBatch.from_pylist([{"bucket": row.pop("part"), "hashes": b"", **row}], _PACKED_ARROW)
 
 
 def repeated_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -197,13 +209,20 @@ def repeated_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             yield from _bundle(held, buckets)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, rows in _runs(batches, "bucket"):
-            if bucket < 0:  # marked by the task that hashed them
-                for row in rows:
-                    yield from _routed(*_arrays(row), buckets)
+        for bucket, run in groupby(_rows(batches), itemgetter("bucket")):
+            rows = []
+            for row in run:
+                if row["hashes"].size:
+                    rows.append(row)
+                else:  # marked by the task that hashed them
+                    yield pa.RecordBatch.from_pylist(
+                        [{"part": bucket, **{c: row[c].to_pybytes() for c in _ROUTED_ARROW.names[1:]}}], _ROUTED_ARROW
+                    )
+            if not rows:
                 continue
             hashes = np.concatenate([np.frombuffer(row["hashes"], np.uint64) for row in rows])
             ids, keys, no_id, starts = (np.concatenate(x) for x in zip(*map(_arrays, rows)))
+            del rows, row
             later, _ = _later(hashes, ids, keys, starts, no_id)
             yield from _routed(ids[later], keys[later], no_id[later], starts[later], buckets)
 

@@ -84,6 +84,21 @@ def test_passages_match_brute_force(spark, small_dir, odd_docs):
         assert ordered(got) == ordered(passages_by_hand(rows))
 
 
+def test_windows_marked_early_spread_over_all_buckets():
+    n_docs, n_windows, buckets = 500, 40, 64
+    copies = [
+        (np.arange(n_windows, dtype=np.uint64), np.full(n_windows, 64 * doc), np.full(n_windows, 7, np.int32),
+         np.arange(n_windows, dtype=np.int32), np.zeros(n_windows, np.uint8))
+        for doc in range(n_docs)
+    ]
+    sent = defaultdict(int)
+    for batch in passage_dedup._bundle(copies, buckets):
+        for row in batch.to_pylist():
+            sent[row["bucket"]] += len(row["docs"]) // 8
+    assert sum(sent.values()) == n_docs * n_windows
+    assert max(sent.values()) < 4 * n_docs * n_windows / buckets
+
+
 def test_removed_passages_are_maximal_intervals(spark):
     passage = " ".join(f"w{i}" for i in range(25))
     docs = spark.createDataFrame([(1, passage), (2, f"a {passage} b {passage}")], "doc_id long, text string")
