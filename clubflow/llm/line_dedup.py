@@ -1,7 +1,7 @@
-"""Removing repeated lines, judged by windows of three consecutive lines.
+"""Removing repeated lines, judged by windows of three consecutive lines that are not blank.
 
 A single repeated line ("Yes.", a heading) says little; three in a row mean
-copied text. All overlapping windows of a document are hashed, windows that
+copied text, whatever blank lines stand between them. All overlapping windows of a document are hashed, windows that
 occur more than once in the corpus are found, and every occurrence but the
 first loses its lines. Overlapping windows merge, since a line goes if any of
 its windows does.
@@ -24,18 +24,28 @@ LINE_BREAK = "\n"
 
 
 def line_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, text_key, start, h1, h2) for every window that is not blank; the two hashes make 96 bits."""
-    lines = F.split("text", LINE_BREAK)
+    """(doc_id, text_key, start, stop, h1, h2) for every window; the two hashes make 96 bits.
+
+    A window is ``window`` lines that follow each other when blank lines are left
+    out; ``start`` and ``stop`` are the places of its first and last line among all.
+    """
+    numbered = F.transform(F.split("text", LINE_BREAK), lambda line, i: F.struct(i.alias("at"), line.alias("line")))
+    lines = F.filter(numbered, lambda x: x["line"].rlike(r"[^\x00-\x20]"))
     joined = F.transform(
         F.sequence(F.lit(1), F.size("lines") - (window - 1)),
-        lambda i: F.array_join(F.slice("lines", i, window), LINE_BREAK),
+        lambda i: F.struct(
+            F.col("lines")[i - 1]["at"].alias("start"),
+            F.col("lines")[i + (window - 2)]["at"].alias("stop"),
+            F.array_join(F.slice("lines", i, window)["line"], LINE_BREAK).alias("passage"),
+        ),
     )
     return (
         docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), lines.alias("lines"))
         .where(F.size("lines") >= window)
-        .select("doc_id", "text_key", F.posexplode(joined).alias("start", "passage"))
-        .where(F.col("passage").rlike(r"[^\x00-\x20]"))
-        .select("doc_id", "text_key", "start", F.xxhash64("passage").alias("h1"), F.hash("passage").alias("h2"))
+        .select("doc_id", "text_key", F.explode(joined).alias("w"))
+        .select(
+            "doc_id", "text_key", "w.start", "w.stop", F.xxhash64("w.passage").alias("h1"), F.hash("w.passage").alias("h2")
+        )
     )
 
 
@@ -43,13 +53,14 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, keep: tuple[str
     """Every row of ``docs`` without the lines of windows that already occur earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the
-    same one. Needs ``doc_id`` and ``text``; returns ``doc_id``, ``text_key``
+    same one. Blank lines inside a removed window go with it, those around it
+    stay. Needs ``doc_id`` and ``text``; returns ``doc_id``, ``text_key``
     (hash of the original text), ``n_lines``, ``n_removed``, ``text`` (the kept
     lines, unchanged) and the columns named in ``keep``.
 
     A NULL text stays NULL with 0 lines; an empty one is a single empty line.
-    Documents with fewer lines than a window, and windows of blank lines only,
-    lose nothing. Rows without an id come after all others. Rows that repeat an
+    Documents with fewer lines than a window, not counting blank ones, lose
+    nothing. Rows without an id come after all others. Rows that repeat an
     id count as one document, so an exact repeat of a row does not empty its
     twin. Columns not named are ignored. An empty table gives an empty result.
     """
@@ -66,11 +77,11 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, keep: tuple[str
         windows.join(repeated, same)
         .where(place != F.col("first"))
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_set("start").alias("starts"))
-        .select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), "starts")
+        .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+        .select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), "spans")
     )
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text", *keep)
-    covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (window - 1))))
+    covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["stop"])))
     lines = F.split("text", LINE_BREAK)
     kept = F.filter(lines, lambda line, i: ~F.array_contains("gone", i))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long")

@@ -172,16 +172,16 @@ def lines_by_hand(rows, window=3):
     texts = [None if r[1] is None else r[1].split("\n") for r in rows]
     spots = []
     for n, (r, lines) in enumerate(zip(rows, texts)):
-        for s in range(len(lines or []) - window + 1):
-            key = tuple(lines[s : s + window])
-            if any(c > " " for c in "".join(key)):
-                place = (LAST if r[0] is None else r[0], s)
-                first[key] = min(first.get(key, place), place)
-                spots.append((n, s, key, place))
+        full = [i for i, line in enumerate(lines or []) if any(c > " " for c in line)]
+        for at in zip(*[full[k:] for k in range(window)]):
+            key = tuple(lines[i] for i in at)
+            place = (LAST if r[0] is None else r[0], at[0])
+            first[key] = min(first.get(key, place), place)
+            spots.append((n, at, key, place))
     gone = defaultdict(set)
-    for n, s, key, place in spots:
+    for n, at, key, place in spots:
         if first[key] < place:
-            gone[n].update(range(s, s + window))
+            gone[n].update(range(at[0], at[-1] + 1))
     return [
         (r[0], len(ls or []), len(gone[n]), None if ls is None else "\n".join(x for i, x in enumerate(ls) if i not in gone[n]))
         for n, (r, ls) in enumerate(zip(rows, texts))
@@ -194,6 +194,21 @@ def test_lines_match_brute_force(spark, small_dir, odd_docs):
         assert ordered(map(tuple, got)) == ordered(lines_by_hand(rows))
 
 
+def test_blank_lines_do_not_make_a_short_line_a_passage(spark):
+    copied = "One.\n\nTwo.\n \n\nThree."
+    texts = {
+        1: f"First text.\n\nIntroduction\n\nIts own words.\n\n{copied}",
+        2: "Second text.\n\nIntroduction\n\nOther words.",
+        3: f"Third text.\n\n{copied}\n\nIntroduction\n\nMore words.",
+        4: "\n\n\n\n",
+        5: "\n\n\n\nYes.\n\n",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, r.text) for r in line_dedup.remove_repeated_lines(docs).collect()}
+    want = {i: (0, text) for i, text in texts.items()}
+    assert got == want | {3: (6, "Third text.\n\n\nIntroduction\n\nMore words.")}
+
+
 def test_empty_tables_and_clashing_columns(spark):
     schema = "doc_id long, text string, source string, fp string, starts int, text_key string, gone string, lines int"
     for rows in ([], [(1, "a b c", "s", "x", 1, "k", "g", 1)]):
