@@ -13,6 +13,8 @@ text in no known language: its trigrams are independent bytes.
 
 Only the trigram tables are fitted on a sample: ``SAMPLE_PER_LANGUAGE`` texts of
 each labelled language, of which the first ``SAMPLE_CHARS`` characters count.
+Labels beyond the ``MAX_LANGUAGES`` most frequent get no table of their own and
+serve as declarations only.
 """
 
 from __future__ import annotations
@@ -65,16 +67,17 @@ class TrigramModel:
 
 
 def fit(labelled: DataFrame) -> TrigramModel:
-    """Trigram tables from a bounded sample of ``labelled`` (``doc_id``, ``text``, ``lang``)."""
+    """Trigram tables from a bounded sample of ``labelled`` (``doc_id``, ``text``, ``lang``).
+
+    The most frequent labels get one, of equally frequent ones the first by name.
+    """
     rows = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    sizes = dict(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages are labelled")
+    sizes = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
     languages = sorted(sizes)
     # Thin out large languages by the hash of the id first, to about twice the sample, so that
     # the exact cut below sorts few rows however many partitions the table has.
     limits = [x for lang in languages for x in (F.lit(lang), F.lit(min(1.0, 2 * SAMPLE_PER_LANGUAGE / sizes[lang])))]
-    if limits:
+    if limits:  # labels without a limit drop out here
         rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.create_map(*limits)[F.col("lang")] * (1 << 30))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
     sample = (

@@ -53,6 +53,19 @@ def test_priors_and_declarations_decide_short_texts(spark, docs, model):
     assert got == {1000: "de", 1001: "fr", 1002: "en"}
 
 
+def test_rare_labels_are_declarations_only(spark, docs, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 4)
+    # Made-up labels, each on a single text.
+    odd = F.when(F.col("doc_id") % 50 == 0, F.concat(F.lit("label "), F.col("doc_id").cast("string")))
+    labelled = docs.withColumn("true_lang", F.col("lang")).withColumn("lang", F.coalesce(odd, "lang"))
+    assert language_id.fit(labelled).languages == sorted(r[0] for r in docs.where("lang is not null").select("lang").distinct().collect())
+    found = language_id.document_languages(labelled)
+    assert found.count() == docs.count()
+    rare = found.join(labelled.where("lang like 'label %' and length(text) > 100"), "doc_id")
+    right, total = rare.agg(F.avg((F.col("language") == F.col("true_lang")).cast("int")), F.count("*")).first()
+    assert total > 5 and right > 0.9
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs):
     got = language_id.document_languages(spark.createDataFrame(odd_docs, DOC_SCHEMA)).collect()
     assert len(got) == len(odd_docs)
