@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clubflow.llm import (
     embedding_dedup,
     language_id,
+    lexical_search,
     line_dedup,
     mixing,
     passage_dedup,
@@ -21,6 +22,7 @@ from clubflow.llm import (
     token_counts,
     topk,
 )
+from clubflow.llm import main_text as page_text
 from clubflow.llm import personal_data as personal_data_search
 
 
@@ -101,3 +103,13 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every web page by its text, its declared language and its address."""
     model = language_id.fit(_table(spark, data_dir, "documents"))
     return language_id.page_languages(_table(spark, data_dir, "pages"), model).drop("text_key")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return lexical_search.ranked(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_text(_table(spark, data_dir, "pages"))
