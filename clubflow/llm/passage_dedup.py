@@ -9,8 +9,9 @@ Only hashes and positions are shuffled, packed by bucket of the hash. Each task
 first keeps the earliest occurrence of a hash among its own rows and marks the
 later ones itself, so a passage that a third of the corpus repeats reaches its
 bucket once per task. Windows marked there travel by the part of their document,
-over all tasks, and are passed on one packed row at a time. Marked windows return to their documents as start
-positions and are merged into maximal removal intervals.
+over all tasks, and are passed on one packed row at a time. Marked windows
+return to their documents as start positions and are merged into maximal
+removal intervals.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ from pyspark.sql import functions as F
 
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
-# Windows that one task of the counting step should hold; sets the number of buckets.
-WINDOWS_PER_BUCKET = 4_000_000
+# Windows that a task holds at a time; sets the number of hash buckets. A word and its space take about six bytes.
+WINDOWS_PER_BUCKET = 500_000
+BYTES_PER_WORD = 6
+# Text behind the buckets that one task goes through, one after the other.
+BYTES_PER_TASK = 32 << 20
 # Rows of text that one bundle of hashes is built from hold about this many bytes.
 BUNDLE_BYTES = 8 << 20
 
@@ -180,8 +184,11 @@ def _bundle(held: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist([{"bucket": row.pop("part"), "hashes": b"", **row}], _PACKED_ARROW)
 
 
-def repeated_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Start positions of windows that also start earlier: (doc_id, text_key, starts), one row per document that has any."""
+def repeated_windows(docs: DataFrame, length: int, buckets: int, tasks: int) -> DataFrame:
+    """Start positions of windows that also start earlier: (doc_id, text_key, starts), one row per document that has any.
+
+    Hashes are dealt to ``buckets``, which ``tasks`` tasks work through one by one.
+    """
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -233,8 +240,8 @@ def repeated_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     rows = docs.select(
         F.col("doc_id").cast("long"), F.hash("text").alias("text_key"), F.col("text").cast("binary").alias("text")
     )
-    packed = rows.mapInArrow(hash_windows, _PACKED).repartition(buckets, "bucket")
-    marked = packed.sortWithinPartitions("bucket").mapInArrow(mark, _ROUTED).repartition(buckets, "part")
+    packed = rows.mapInArrow(hash_windows, _PACKED).repartition(tasks, "bucket")
+    marked = packed.sortWithinPartitions("bucket").mapInArrow(mark, _ROUTED).repartition(tasks, "part")
     return marked.sortWithinPartitions("part").mapInArrow(gather, _MARKED)
 
 
@@ -261,8 +268,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     result.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(8, n_bytes // (6 * WINDOWS_PER_BUCKET) + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    marked = repeated_windows(docs, length, buckets)
+    tasks = max(n_bytes // BYTES_PER_TASK + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(tasks, n_bytes // (BYTES_PER_WORD * WINDOWS_PER_BUCKET) + 1)
+    marked = repeated_windows(docs, length, buckets, tasks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
