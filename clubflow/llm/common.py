@@ -19,7 +19,8 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for NULL."""
     words = F.filter(F.split(text, WORD_BREAK), lambda w: w != "")
-    return F.coalesce(F.size(words), F.lit(0)).cast("long")
+    # Outside ANSI mode the size of NULL is -1.
+    return F.when(text.isNull(), 0).otherwise(F.size(words)).cast("long")
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

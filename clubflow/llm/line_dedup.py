@@ -13,7 +13,7 @@ is one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubflow.llm.common import written
@@ -49,6 +49,14 @@ def line_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def _flags(places: str) -> Column:
+    """True at each of the sorted distinct ``places``, false between them, so that one line is one look-up."""
+    before = F.concat(F.array(F.lit(-1)), F.slice(places, 1, F.size(places) - 1))
+    return F.flatten(
+        F.zip_with(places, before, lambda at, last: F.concat(F.array_repeat(F.lit(False), at - last - 1), F.array(F.lit(True))))
+    )
+
+
 def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every row of ``docs`` without the lines of windows that already occur earlier.
 
@@ -73,29 +81,31 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, keep: tuple[str
         .select(F.col("h1").alias("r1"), F.col("h2").alias("r2"), "first")
     )
     same = (F.col("h1") == F.col("r1")) & (F.col("h2") == F.col("r2")) & (F.hash("h1") == F.hash("r1"))
+    covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["stop"])))
     later = (
         windows.join(repeated, same)
         .where(place != F.col("first"))
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-        .select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), "spans")
+        .select("doc_id", "text_key", F.array_sort(F.array_distinct(covered)).alias("gone"))
+        .select(
+            F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), F.size("gone").alias("n_gone"), _flags("gone").alias("is_gone")
+        )
     )
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text", *keep)
-    covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["stop"])))
     lines = F.split("text", LINE_BREAK)
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("gone", i))
+    kept = F.filter(lines, lambda line, i: ~F.coalesce(F.get("is_gone", i), F.lit(False)))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long")
     return (
         texts.join(
             later, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_key")), "left"
         )
-        .withColumn("gone", F.array_distinct(covered))
         .select(
             "doc_id",
             "text_key",
             n_lines.alias("n_lines"),
-            F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
-            F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, LINE_BREAK)).alias("text"),
+            F.coalesce("n_gone", F.lit(0)).cast("long").alias("n_removed"),
+            F.when(F.col("n_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, LINE_BREAK)).alias("text"),
             *keep,
         )
     )

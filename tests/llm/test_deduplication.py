@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from conftest import DOC_SCHEMA
 
-from clubflow.llm import embedding_dedup, line_dedup, passage_dedup, queries, simhash
+from clubflow.llm import embedding_dedup, line_dedup, mixing, passage_dedup, queries, simhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LAST = 1 << 62  # sorts rows without an id after all others
@@ -224,3 +224,24 @@ def test_queries_return_one_row_per_input_row(spark, small_dir):
     n = spark.read.parquet(f"{small_dir}/documents.parquet").count()
     for query in (queries.near_duplicate_documents, queries.repeated_lines, queries.repeated_passages):
         assert query(spark, small_dir).count() == n
+
+
+def test_many_repeated_lines_of_one_document(spark):
+    lines = [f"line {i}" for i in range(60_000)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(["own", *lines[:-1], "", "end"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, r.text) for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {1: (0, rows[0][1]), 2: (59_999, "own\n\nend")}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_missing_texts_in_either_ansi_mode(spark, ansi):
+    docs = spark.createDataFrame([(1, None, "a"), (2, "x y", "a")], "doc_id long, text string, source string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        lines = {r.doc_id: (r.n_lines, r.n_removed) for r in line_dedup.remove_repeated_lines(docs).collect()}
+        words = {r.doc_id: (r.size, r.taken) for r in mixing.mix(docs).select("doc_id", "size", "taken").collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert lines == {1: (0, 0), 2: (1, 0)} and words == {1: (0, 0), 2: (2, 2)}
