@@ -36,12 +36,12 @@ BYTES_PER_TASK = 32 << 20
 # Rows of text that one bundle of hashes is built from hold about this many bytes.
 BUNDLE_BYTES = 8 << 20
 
-_PACKED = "bucket int, hashes binary, docs binary, keys binary, starts binary, no_id binary"
-_PACKED_ARROW = pa.schema(
-    [("bucket", pa.int32()), *[(c, pa.binary()) for c in ("hashes", "docs", "keys", "starts", "no_id")]]
-)
-_ROUTED_ARROW = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("docs", "keys", "starts", "no_id")]])
-_ROUTED = "part int, docs binary, keys binary, starts binary, no_id binary"
+# Positions of windows, packed: documents once for each run of their windows.
+_PLACES = ("docs", "keys", "no_id", "runs", "starts")
+_PACKED = "bucket int, hashes binary, " + ", ".join(f"{c} binary" for c in _PLACES)
+_PACKED_ARROW = pa.schema([("bucket", pa.int32()), *[(c, pa.binary()) for c in ("hashes", *_PLACES)]])
+_ROUTED = "part int, " + ", ".join(f"{c} binary" for c in _PLACES)
+_ROUTED_ARROW = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in _PLACES]])
 _MARKED = "doc_id long, text_key int, starts array<int>"
 
 
@@ -71,21 +71,42 @@ def _base_to(exponent: int) -> np.uint64:
     return np.uint64(pow(int(BASE), exponent, 1 << 64))
 
 
-def _pack_starts(starts: np.ndarray, docs: np.ndarray, keys: np.ndarray) -> bytes:
-    """Start positions as gaps within a document, low bytes first: mostly small numbers, which compress well."""
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers as their lowest bytes, then the next ones, and so on: small numbers compress well so."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    octets = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(octets.T).view(kind).ravel()
+
+
+def _pack(docs: np.ndarray, keys: np.ndarray, no_id: np.ndarray, starts: np.ndarray) -> dict[str, bytes]:
+    """Positions by document, each run of a document once, ids and starts as gaps."""
+    new = np.ones(len(docs), bool)
+    new[1:] = (docs[1:] != docs[:-1]) | (keys[1:] != keys[:-1]) | (no_id[1:] != no_id[:-1])
+    at = np.flatnonzero(new)
     gaps = starts.astype(np.int32)
-    same = (docs[1:] == docs[:-1]) & (keys[1:] == keys[:-1])
-    gaps[1:] -= np.where(same, gaps[:-1], 0)
-    return gaps.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    gaps[1:] -= np.where(new[1:], 0, gaps[:-1])
+    return {
+        "docs": _planes(np.diff(docs[at], prepend=0)),
+        "keys": keys[at].tobytes(),
+        "no_id": no_id[at].tobytes(),
+        "runs": _planes(np.diff(at, append=len(docs)).astype(np.int32)),
+        "starts": _planes(gaps),
+    }
 
 
-def _unpack_starts(packed: bytes, docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    gaps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<i4").ravel().astype(np.int64)
-    new = np.ones(len(gaps), bool)
-    new[1:] = (docs[1:] != docs[:-1]) | (keys[1:] != keys[:-1])
+def _unpack(row: dict) -> tuple[np.ndarray, ...]:
+    """(docs, keys, no_id, starts) of a packed row."""
+    runs = _numbers(row["runs"], np.int32)
+    docs = np.cumsum(_numbers(row["docs"], np.int64))
+    keys, no_id = np.frombuffer(row["keys"], np.int32), np.frombuffer(row["no_id"], np.uint8)
+    gaps = _numbers(row["starts"], np.int32).astype(np.int64)
     total = np.cumsum(gaps)
-    lead = np.maximum.accumulate(np.where(new, np.arange(len(gaps)), 0))
-    return (total - total[lead] + gaps[lead]).astype(np.int32)
+    lead = np.cumsum(runs) - runs
+    starts = (total - np.repeat(total[lead] - gaps[lead], runs)).astype(np.int32)
+    return np.repeat(docs, runs), np.repeat(keys, runs), np.repeat(no_id, runs), starts
 
 
 def _groups(docs: np.ndarray, keys: np.ndarray, no_id: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
@@ -114,9 +135,7 @@ def _routed(docs: np.ndarray, keys: np.ndarray, no_id: np.ndarray, starts: np.nd
     cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
     rows = []
     for p in np.split(order, cuts[1:]) if len(order) else []:
-        packed = _pack_starts(starts[p], docs[p], keys[p])
-        row = (int(part[p[0]]), docs[p].tobytes(), keys[p].tobytes(), packed, no_id[p].tobytes())
-        rows.append(dict(zip(_ROUTED_ARROW.names, row)))
+        rows.append({"part": int(part[p[0]]), **_pack(docs[p], keys[p], no_id[p], starts[p])})
     yield pa.RecordBatch.from_pylist(rows, _ROUTED_ARROW)
 
 
@@ -129,12 +148,6 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield dict(zip(batch.schema.names, values))
 
 
-def _arrays(row: dict) -> tuple[np.ndarray, ...]:
-    """(docs, keys, no_id, starts) of a packed row."""
-    docs, keys = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["keys"], np.int32)
-    return docs, keys, np.frombuffer(row["no_id"], np.uint8), _unpack_starts(row["starts"], docs, keys)
-
-
 def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, list[dict]]]:
     """Rows of sorted batches with the same number in ``column``."""
     return ((n, list(rows)) for n, rows in groupby(_rows(batches), itemgetter(column)))
@@ -172,10 +185,7 @@ def _bundle(held: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
         row = {
             "bucket": int((hashes[p[0]] >> np.uint64(32)) % np.uint64(buckets)),
             "hashes": hashes[p].tobytes(),
-            "docs": docs[p].tobytes(),
-            "keys": keys[p].tobytes(),
-            "starts": _pack_starts(starts[p], docs[p], keys[p]),
-            "no_id": no_id[p].tobytes(),
+            **_pack(docs[p], keys[p], no_id[p], starts[p]),
         }
         yield pa.RecordBatch.from_pylist([row], _PACKED_ARROW)
     # Marked here already: rows without hashes, whose bucket is the part of their documents.
@@ -228,14 +238,14 @@ def repeated_windows(docs: DataFrame, length: int, buckets: int, tasks: int) ->
             if not rows:
                 continue
             hashes = np.concatenate([np.frombuffer(row["hashes"], np.uint64) for row in rows])
-            ids, keys, no_id, starts = (np.concatenate(x) for x in zip(*map(_arrays, rows)))
+            ids, keys, no_id, starts = (np.concatenate(x) for x in zip(*map(_unpack, rows)))
             del rows, row
             later, _ = _later(hashes, ids, keys, starts, no_id)
             yield from _routed(ids[later], keys[later], no_id[later], starts[later], buckets)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _runs(batches, "part"):
-            yield _groups(*(np.concatenate(x) for x in zip(*map(_arrays, rows))))
+            yield _groups(*(np.concatenate(x) for x in zip(*map(_unpack, rows))))
 
     rows = docs.select(
         F.col("doc_id").cast("long"), F.hash("text").alias("text_key"), F.col("text").cast("binary").alias("text")
