@@ -47,6 +47,7 @@ LEADING_INT = "^([+-]?[0-9]+)"
 # White space: space, tab, line feed, vertical tab, form feed, carriage return.
 _WS = "[ \t\n\x0b\x0c\r]"
 EDGE_SPACE = f"^{_WS}+|{_WS}+$"
+SPACES = f"{_WS}+"
 
 
 def lit_sql(text: str) -> str:
@@ -167,16 +168,11 @@ def parse_instant(name: str) -> Column:
     return _column(name, instant_sql)
 
 
-def is_instant_text(name: str) -> Column:
-    """True when the text parses under the TS rule (never NULL)."""
-    return F.expr(f"({instant_sql(name_sql(name))}) IS NOT NULL")
+def present(name: str) -> Column:
+    """The value itself, or NULL where it is blank or the word ``null`` in any case, which name nobody."""
+    return F.expr(f"CASE WHEN lower({strip_ws_sql(name_sql(name))}) NOT IN ('', 'null') THEN {name_sql(name)} END")
 
 
 def title_case(name: str) -> Column:
     """TITLE rule: ``4-RATI WA`` gives ``4-rati Wa``; only spaces split words."""
     return _column(name, title_sql)
-
-
-def utc_wall_clock(instant: Column) -> Column:
-    """The UTC wall clock of an instant, as ``TimestampNTZType``."""
-    return instant.cast("timestamp_ntz")

@@ -25,7 +25,7 @@ hottest referral's log rows to one row before its join.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from clubflow.functions import parsing as P
 from clubflow.functions.zones import is_valid_zone, localize, localize_sql
 from clubflow.operators.lookup import guarded_left_join, left_lookup, reshuffled
-from clubflow.plans.cleaning import clean_table
+from clubflow.plans.cleaning import CLEAN_SPECS, clean_table
 from clubflow.plans.snapshots import (
     latest_lead_of,
     latest_membership_of,
@@ -61,6 +61,11 @@ ENRICHED_COLUMNS = (
     "referral_source_category",
 )
 
+# What each newest-row table adds. It has one row per key, so a join whose columns nobody wants can be left out.
+LOG_COLUMNS = frozenset(f.name for f in CLEAN_SPECS["user_referral_logs"])
+LEAD_COLUMNS = frozenset(("referral_source_category", *(f.name for f in CLEAN_SPECS["lead_logs"])))
+MEMBER_COLUMNS = frozenset((*LOCALISED, *(f.name for f in CLEAN_SPECS["user_logs"])))
+
 # Hidden columns carried for the corrected rules: the UTC instants behind the
 # two wall clocks the rules compare.
 REFERRAL_INSTANT = "_referral_at_utc"
@@ -173,43 +178,59 @@ def enrich_typed(
     *,
     fallback_zone: str | None = None,
     snapshots: Mapping[str, DataFrame] | None = None,
+    columns: Collection[str] | None = None,
 ) -> DataFrame:
     """All enrichment columns plus the two hidden UTC instants (lazy).
 
+    ``columns`` names those that are wanted, if not all are: joins to the newest
+    log, lead and member rows that add none of them are then left out. Payments
+    and lookups are always joined, since a repeated id there repeats the row.
+
     ``snapshots`` may supply already computed latest rows of some log tables
     (by table name), for example ones persisted once for a stream of batches.
     """
     refs = typed["user_referrals"].withColumn(REFERRAL_INSTANT, F.col("referral_at"))
     spark = refs.sparkSession
+    everything = (*ENRICHED_COLUMNS, REFERRAL_INSTANT, PAYMENT_INSTANT)
+    wanted = set(everything if columns is None else columns)
     snap = dict(snapshots or {})
-    for name, make in (
-        ("user_referral_logs", latest_referral_log_of),
-        ("lead_logs", latest_lead_of),
-        ("user_logs", latest_membership_of),
+    for name, make, adds in (
+        ("user_referral_logs", latest_referral_log_of, LOG_COLUMNS),
+        ("lead_logs", latest_lead_of, LEAD_COLUMNS),
+        ("user_logs", latest_membership_of, MEMBER_COLUMNS),
     ):
-        if name not in snap:
+        if name not in snap and wanted & adds:
             snap[name] = make(typed[name])
-    logs, leads, members = snap["user_referral_logs"], snap["lead_logs"], snap["user_logs"]
+    df = refs
     # Each join's condition reads only referral columns and its own table, so the
     # order does not change the rows. The guarded lead join goes first, on the raw
     # referral rows, so that only referrals with source exactly Lead are shuffled for it.
-    df = guarded_left_join(
-        refs, leads, refs["referral_source"] == F.lit("Lead"), reshuffled(refs["referee_id"], leads["lead_id"])
-    )
-    df = df.join(logs, df["referral_id"] == logs["user_referral_id"], "left")
+    if wanted & LEAD_COLUMNS:
+        leads = snap["lead_logs"]
+        df = guarded_left_join(
+            refs, leads, refs["referral_source"] == F.lit("Lead"), reshuffled(refs["referee_id"], leads["lead_id"])
+        )
+    if wanted & LOG_COLUMNS:
+        logs = snap["user_referral_logs"]
+        df = df.join(logs, df["referral_id"] == logs["user_referral_id"], "left")
     df = join_status_of(df, typed["user_referral_statuses"])
     df = join_reward_of(df, typed["referral_rewards"])
     df = join_transaction_of(df, typed["paid_transactions"])
-    df = df.join(members, reshuffled(df["referrer_id"], members["user_id"]), "left")
-    df = df.withColumn(
-        "referral_source_category",
-        source_category(F.col("referral_source"), F.col("lead_source_category")),
-    )
-    df = df.withColumn(ZONE_OK, is_valid_zone("timezone_homeclub", spark))
-    changes = {c: P.title_sql(P.name_sql(c)) for c in TITLE_CASED}
-    changes.update(localised_sql(LOCALISED, fallback_zone))
+    localised = ()
+    if wanted & MEMBER_COLUMNS:
+        members = snap["user_logs"]
+        df = df.join(members, reshuffled(df["referrer_id"], members["user_id"]), "left")
+        df = df.withColumn(ZONE_OK, is_valid_zone("timezone_homeclub", spark))
+        localised = [c for c in LOCALISED if c in wanted]
+    if wanted & LEAD_COLUMNS:
+        df = df.withColumn(
+            "referral_source_category",
+            source_category(F.col("referral_source"), F.col("lead_source_category")),
+        )
+    changes = {c: P.title_sql(P.name_sql(c)) for c in TITLE_CASED if c in df.columns}
+    changes.update(localised_sql(localised, fallback_zone))
     df = df.withColumns({c: F.expr(sql) for c, sql in changes.items()})
-    return df.select(*ENRICHED_COLUMNS, REFERRAL_INSTANT, PAYMENT_INSTANT)
+    return df.select(*[c for c in everything if c in wanted])
 
 
 def enrich_referrals_of(typed: Mapping[str, DataFrame], **options) -> DataFrame:

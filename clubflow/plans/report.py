@@ -12,6 +12,8 @@ referrers without a usable zone, and rule comparisons on true instants.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from clubflow.plans.rules import (
     VERDICT,
     WALL_CLOCKS,
     RuleClock,
+    inputs_of,
+    rule_columns,
     with_rules,
 )
 from clubflow.plans.snapshots import as_of_literal
@@ -75,10 +79,11 @@ def validated_rows(
     as_of: str | Column = DEFAULT_AS_OF,
     *,
     corrected: bool = False,
+    columns: Collection[str] | None = None,
 ) -> DataFrame:
-    """Enriched rows with the seven rules, the verdict and ``num_reward_days``."""
+    """Enriched rows with the seven rules, the verdict and ``num_reward_days`` (see :func:`validated_of`)."""
     typed = load_typed(spark, data_dir, reward_rule="leading" if corrected else "int")
-    return validated_of(typed, as_of, corrected=corrected)
+    return validated_of(typed, as_of, corrected=corrected, columns=columns)
 
 
 def validated_of(
@@ -87,14 +92,24 @@ def validated_of(
     *,
     corrected: bool = False,
     snapshots=None,
+    columns: Collection[str] | None = None,
 ) -> DataFrame:
-    """Validated rows from already typed tables (see :func:`validated_rows`)."""
-    enriched = enrich_typed(
-        typed, fallback_zone=FALLBACK_ZONE if corrected else None, snapshots=snapshots
-    )
+    """Validated rows from already typed tables.
+
+    With ``columns``, only these enriched columns come with the rules and the
+    verdict, and joins that neither they nor the rules need are left out.
+    """
     cut = as_of if isinstance(as_of, Column) else as_of_literal(as_of)
     clock: RuleClock = UTC_INSTANTS if corrected else WALL_CLOCKS
+    enriched = enrich_typed(
+        typed,
+        fallback_zone=FALLBACK_ZONE if corrected else None,
+        snapshots=snapshots,
+        columns=None if columns is None else {*columns, *inputs_of(RULE_NAMES, clock)},
+    )
     df = with_rules(enriched, cut, clock)
+    if columns is not None:
+        return df.select(*columns, *RULE_NAMES, VERDICT)
     return df.withColumn(
         "num_reward_days", calendar_days(F.col("reward_granted_at"), F.col("referral_at"))
     )
@@ -132,12 +147,13 @@ def referral_report_corrected(
 
 def rule_verdict(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every rule value and the verdict per enriched row, NULLs kept."""
-    return validated_rows(spark, data_dir, as_of).select("referral_id", *RULE_NAMES, VERDICT)
+    return validated_rows(spark, data_dir, as_of, columns=["referral_id"])
 
 
 def _single_rule(name: str):
     def job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-        return validated_rows(spark, data_dir, as_of).select("referral_id", name)
+        enriched = enrich_typed(load_typed(spark, data_dir), columns={"referral_id", *inputs_of([name])})
+        return enriched.select("referral_id", rule_columns(as_of_literal(as_of))[name].alias(name))
 
     job.__name__ = f"rule_{name}"
     job.__doc__ = f"The nullable ``{name}`` rule per enriched row."
@@ -213,7 +229,7 @@ def referrer_verdict_counts(
     A grouped count behind the referrer join, which may split a hot referrer
     over several tasks; each task then sends one partial count per referrer.
     """
-    return _verdict_counts(referral_report(spark, data_dir, as_of), "referrer_id")
+    return _verdict_counts(validated_rows(spark, data_dir, as_of, columns=["referrer_id"]), "referrer_id")
 
 
 def referral_monthly_outcomes(

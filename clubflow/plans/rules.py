@@ -12,6 +12,7 @@ Text ``null`` is an ordinary value: a transaction id ``null`` is present.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,31 @@ WALL_CLOCKS = RuleClock()
 UTC_INSTANTS = RuleClock(PAYMENT_INSTANT, REFERRAL_INSTANT)
 
 
+_PAYMENT = frozenset(("transaction_id", "transaction_status"))
+# Enriched columns that each rule reads, besides the two times of its clock.
+RULE_INPUTS = {
+    "valid_rewarded": _PAYMENT
+    | {"reward_value", "status_description", "transaction_type", "membership_expired_date", "is_deleted", "is_reward_granted"},
+    "valid_unrewarded": frozenset(("status_description", "reward_value")),
+    "reward_without_success": frozenset(("status_description", "reward_value")),
+    "reward_without_transaction": frozenset(("transaction_id", "reward_value")),
+    "paid_without_reward": _PAYMENT | {"reward_value"},
+    "success_without_reward": frozenset(("status_description", "reward_value")),
+    "payment_before_referral": frozenset(),
+}
+TIMED_RULES = frozenset(("valid_rewarded", "paid_without_reward", "payment_before_referral"))
+
+
+def inputs_of(names: Iterable[str], clock: RuleClock = WALL_CLOCKS) -> set[str]:
+    """Enriched columns that the named rules read."""
+    read = set()
+    for name in names:
+        read |= RULE_INPUTS[name]
+        if name in TIMED_RULES:
+            read |= {clock.payment, clock.referral}
+    return read
+
+
 def _same_month_and_year(a: Column, b: Column) -> Column:
     return (F.month(a) == F.month(b)) & (F.year(a) == F.year(b))
 

@@ -102,6 +102,11 @@ SELECT CAST(id AS BIGINT) AS lead_log_id, {_nz('lead_id')} AS lead_id,
 FROM lead_logs
 """
 
+LEAD_INSTANTS_SQL = f"""
+SELECT id AS lead_log_id, lead_id, {_nz('current_status')} AS lead_status, {_ts('created_at')} AS created
+FROM lead_logs
+"""
+
 CLEAN_PAID_TRANSACTIONS_SQL = f"""
 SELECT {_nz('transaction_id')} AS transaction_id, {_nz('transaction_status')} AS transaction_status,
        {_local(_ts('transaction_at'), _nz('timezone_transaction'))} AS transaction_at,

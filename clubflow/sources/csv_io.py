@@ -54,7 +54,3 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read header CSV files with a declared schema (no inference pass)."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
-
-
-def all_text_schema(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])

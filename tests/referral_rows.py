@@ -30,18 +30,18 @@ class Tables:
         return self._id
 
     def referral(self, rid, *, at="2025-03-10T05:00:00Z", referee="E1", name="ana", reward="4",
-                 source="User Sign Up", referrer="U1", txn=None, updated=None, status="2"):
+                 source="User Sign Up", referrer="U1", txn=None, updated=None, status="2", phone="P1"):
         self.rows["user_referrals"].append(
-            (at, rid, referee, name, "P1", reward, source, referrer, txn, updated or at, status))
+            (at, rid, referee, name, phone, reward, source, referrer, txn, updated or at, status))
 
     def log(self, rid, *, at="2025-03-11T00:00:00Z", granted="TRUE", log_id=None):
         self.rows["user_referral_logs"].append(
             (log_id or self.next_id(), rid, "null", at, granted))
 
     def member(self, uid, *, zone="Asia/Jakarta", expiry="2026-01-01", deleted="false", name="Budi",
-               version=None, club="MEKAR"):
+               version=None, club="MEKAR", phone="PH"):
         self.rows["user_logs"].append(
-            (version or self.next_id(), uid, name, "PH", club, zone, expiry, deleted))
+            (version or self.next_id(), uid, name, phone, club, zone, expiry, deleted))
 
     def payment(self, tid, *, at="2025-03-10T06:00:00Z", status="PAID", kind="NEW",
                 zone="Asia/Jakarta", location="MEKAR"):

@@ -6,7 +6,19 @@ import os
 
 import pytest
 
-from clubflow.plans import cleaning, enrich, profiling, quality, report, rings, snapshots
+from clubflow.plans import (
+    cleaning,
+    duplicate_members,
+    enrich,
+    fraud,
+    leads,
+    profiling,
+    quality,
+    report,
+    rings,
+    settlement,
+    snapshots,
+)
 from clubflow.plans import sql_equivalents as sql
 from compare import diff, duck_connection
 
@@ -69,6 +81,11 @@ QUERIES = {
                                    sql.MEMBER_VERSION_REGRESSIONS_SQL),
     "referrer_payment_zone_mismatch": (enrich.referrer_payment_zone_mismatch,
                                        sql.REFERRER_PAYMENT_ZONE_MISMATCH_SQL),
+    "referral_fraud_signals": (fraud.referral_fraud_signals, fraud.REFERRAL_FRAUD_SIGNALS_SQL),
+    "referral_bursts": (fraud.referral_bursts, fraud.REFERRAL_BURSTS_SQL),
+    "reward_settlement": (settlement.reward_settlement, settlement.REWARD_SETTLEMENT_SQL),
+    "lead_status_at_referral": (leads.lead_status_at_referral, leads.LEAD_STATUS_AT_REFERRAL_SQL),
+    "duplicate_members": (duplicate_members.duplicate_members, duplicate_members.DUPLICATE_MEMBERS_SQL),
 }
 
 

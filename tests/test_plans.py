@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clubflow.plans import report
+from clubflow.plans import report, rules
 
 
 def physical_plan(df) -> str:
@@ -18,20 +18,13 @@ def test_report_plan_is_jvm_only_and_joins_by_key(spark, small_dir):
 
 
 def read_schemas(df) -> dict[str, set[str]]:
-    """Columns each Parquet scan reads, keyed by the raw table whose layout holds them."""
+    """Columns that the plan's Parquet scans read, by table."""
     import re
 
-    from clubflow.sources.raw import RAW_SCHEMAS
-
     out = {}
     for line in physical_plan(df).splitlines():
-        found = re.search(r"FileScan parquet \[([^\]]*)\]", line)
-        if not found:
-            continue
-        cols = {c.split("#")[0] for c in found.group(1).split(",")}
-        tables = [t for t, sch in RAW_SCHEMAS.items() if cols <= set(sch.fieldNames())]
-        assert len(tables) == 1, (cols, tables)
-        out.setdefault(tables[0], set()).update(cols)
+        if found := re.search(r"FileScan parquet \[([^\]]*)\].*/([a-z_]+)\.par", line):
+            out.setdefault(found[2], set()).update(c.split("#")[0] for c in found[1].split(","))
     return out
 
 
@@ -40,7 +33,7 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     # The verdict needs the member's zone, expiry and deletion flag, not name or phone.
     assert scans["user_logs"] == {"id", "user_id", "timezone_homeclub", "membership_expired_date",
                                   "is_deleted"}
-    assert "preferred_location" not in scans["lead_logs"]
+    assert "lead_logs" not in scans  # the verdict does not depend on the lead
     assert "referee_phone" not in scans["user_referrals"]
 
 
@@ -61,3 +54,17 @@ def test_profile_scans_each_table_once(spark, small_dir):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert len(scans) == 7
     assert "Expand" in plan  # all of a table's distinct counts share one pass
+
+
+def test_rules_join_only_what_they_read(spark, small_dir):
+    always = {"user_referrals", "paid_transactions", "user_referral_statuses", "referral_rewards"}
+    more = {
+        "valid_rewarded": {"user_referral_logs", "user_logs"},
+        "paid_without_reward": {"user_logs"},  # for the referral's wall clock
+        "payment_before_referral": {"user_logs"},
+    }
+    for name in rules.RULE_NAMES:
+        scans = read_schemas(getattr(report, f"rule_{name}")(spark, small_dir))
+        assert set(scans) == always | more.get(name, set()), name
+    for query in (report.rule_verdict, report.rule_firing_summary, report.referrer_verdict_counts):
+        assert "lead_logs" not in read_schemas(query(spark, small_dir))
