@@ -22,6 +22,7 @@ def read_schemas(df) -> dict[str, set[str]]:
     import re
 
     out = {}
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 1000)  # whole paths
     for line in physical_plan(df).splitlines():
         if found := re.search(r"FileScan parquet \[([^\]]*)\].*/([a-z_]+)\.par", line):
             out.setdefault(found[2], set()).update(c.split("#")[0] for c in found[1].split(","))
