@@ -24,7 +24,7 @@ from clubflow.functions.zones import valid_zone_sql
 from clubflow.plans.cleaning import clean_table
 from clubflow.plans.enrich import join_reward_of, join_status_of
 from clubflow.session import prepare_session, scratch_dir
-from clubflow.sources.raw import RAW_SCHEMAS, RawSchemaError, read_raw, read_stored
+from clubflow.sources.raw import RAW_SCHEMAS, RawSchemaError, read_raw, stored_schema
 
 
 def unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +300,7 @@ def stored_schemas(spark: SparkSession, data_dir: str) -> dict[str, T.StructType
 
     names = list(RAW_SCHEMAS)
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        schemas = pool.map(lambda t: read_stored(spark, data_dir, t).schema, names)
+        schemas = pool.map(lambda t: stored_schema(spark, data_dir, t), names)
         return dict(zip(names, schemas))
 
 

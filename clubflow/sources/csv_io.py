@@ -48,9 +48,19 @@ def _as_text(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as header CSV files under ``path``, replacing earlier output."""
-    _as_text(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    text, options = _as_text(df), WRITE_OPTIONS
+    if len(df.columns) == 1:
+        # A NULL alone would be an empty line, which readers skip; a pair of quotes is an empty field.
+        name = df.columns[0]
+        text = text.select(F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("")).alias(name))
+        options = {**WRITE_OPTIONS, "emptyValue": '""'}
+    text.write.mode("overwrite").options(**options).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read header CSV files with a declared schema (no inference pass)."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, *, multi_line: bool = True) -> DataFrame:
+    """Read header CSV files with a declared schema (no inference pass).
+
+    Quoted line breaks need ``multi_line``, which gives each file to one task;
+    without it large files are split.
+    """
+    return spark.read.schema(schema).options(**{**READ_OPTIONS, "multiLine": str(multi_line).lower()}).csv(path)

@@ -24,16 +24,17 @@ from clubflow.functions import parsing as P
 from clubflow.sources.csv_io import READ_OPTIONS, read_csv
 
 
-def read_text_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder with a declared all-text schema."""
-    return read_csv(spark, path, schema)
+def read_text_csv(spark: SparkSession, path: str, schema: T.StructType, *, multi_line: bool = True) -> DataFrame:
+    """Read a CSV folder with a declared all-text schema (see :func:`read_csv` for ``multi_line``)."""
+    return read_csv(spark, path, schema, multi_line=multi_line)
 
 
 def _header_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**READ_OPTIONS).csv(path).columns
 
 
-_INT_LITERAL = r"^[+-]?[0-9]+$"
+# "$" would also match before a final line break.
+_INT_LITERAL = r"^[+-]?[0-9]+\z"
 
 
 def _is_int(c: Column) -> Column:
@@ -84,11 +85,14 @@ def _typed_column(name: str, type_name: str) -> Column:
 
 
 def read_inferred_csv(
-    spark: SparkSession, path: str, missing: Sequence[str] = P.MISSING_TOKENS
+    spark: SparkSession, path: str, missing: Sequence[str] = P.MISSING_TOKENS, *, multi_line: bool = True
 ) -> DataFrame:
-    """Read a header CSV folder, missing tokens as NULL, each column typed by inference."""
+    """Read a header CSV folder, missing tokens as NULL, each column typed by inference.
+
+    See :func:`read_csv` for ``multi_line``.
+    """
     names = _header_columns(spark, path)
-    text = read_csv(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    text = read_csv(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in names]), multi_line=multi_line)
     cleaned = text.select(
         *[
             F.when(~F.col(f"`{n}`").isin(*missing), F.col(f"`{n}`")).alias(n)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -60,6 +62,10 @@ PROFILE_TABLE_ORDER: tuple[str, ...] = (
 )
 
 
+# File footers that the driver asks for at the same time.
+FOOTERS_AT_ONCE = 32
+
+
 class RawSchemaError(ValueError):
     """A raw table lacks an expected column or stores it with another type."""
 
@@ -71,10 +77,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table from ``<data_dir>/<name>.parquet`` with its declared schema.
 
-    A scan gives NULL for a declared column that the files lack, so the stored
-    schema is read first, and the run stops if a column is missing or mistyped.
+    A scan gives NULL for a declared column that a file lacks, so the schema of
+    every file is read first, and the run stops if a column is missing or mistyped.
     """
-    stored = {f.name: f.dataType for f in read_stored(spark, data_dir, name).schema.fields}
+    stored = {f.name: f.dataType for f in stored_schema(spark, data_dir, name).fields}
     bad = [f.name for f in RAW_SCHEMAS[name].fields if stored.get(f.name) != f.dataType]
     if bad:
         raise RawSchemaError(f"{name} lacks these columns or stores them with another type: {', '.join(bad)}")
@@ -92,3 +98,26 @@ def read_raw_tables(
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the types it is stored with (for schema checks and shared tables)."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stored_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
+    """What all files of a table have in common, read from their footers.
+
+    A column that any file lacks is left out. One that files store with different
+    types has a type other than the declared one.
+    """
+    table = read_stored(spark, data_dir, name)
+    files = table.inputFiles()
+    if len(files) < 2:
+        return table.schema
+    reader = spark.read.option("basePath", table_path(data_dir, name))
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        schemas = set(pool.map(lambda f: reader.parquet(unquote(f)).schema, files))
+    first, *others = schemas
+    declared = {f.name: f.dataType for f in RAW_SCHEMAS[name].fields}
+    fields = []
+    for f in first.fields:
+        if all(f.name in s.names for s in others):
+            types = [s[f.name].dataType for s in schemas]
+            fields.append(T.StructField(f.name, next((t for t in types if t != declared.get(f.name)), f.dataType)))
+    return T.StructType(fields)

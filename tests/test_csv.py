@@ -49,3 +49,26 @@ def test_inferred_types(spark, scratch):
     got = sorted(tuple(r) for r in back.collect())
     assert got == [(1, "r1", None, "2024-01-01T00:00:00Z", True), (2, "r2", None, "junk", False),
                    (3, None, "x", "2024-01-02", None)]
+
+
+def test_one_column_keeps_its_nulls(spark, scratch):
+    write_csv(spark.createDataFrame([("a",), (None,), ("b",)], "x string"), scratch)
+    assert sorted(r.x or "" for r in read_text_csv(spark, scratch, "x string").collect()) == ["", "a", "b"]
+
+
+def test_number_before_a_line_break_is_text(spark, scratch):
+    write_csv(spark.createDataFrame([("5\n", "5"), ("6", "6")], "x string, y string"), scratch)
+    types = {f.name: f.dataType.simpleString() for f in read_inferred_csv(spark, scratch).schema.fields}
+    assert types == {"x": "string", "y": "bigint"}
+
+
+def test_files_without_quoted_line_breaks_can_be_split(spark, scratch):
+    write_csv(spark.range(2000).selectExpr("id", "uuid() AS u").coalesce(1), scratch)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        parts = [read_text_csv(spark, scratch, "id string, u string", multi_line=m) for m in (True, False)]
+        assert [p.count() for p in parts] == [2000, 2000]
+        assert parts[0].rdd.getNumPartitions() == 1 < parts[1].rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -63,6 +63,32 @@ def test_stored_table_without_a_column_stops(spark, tables, scratch):
         read_raw(spark, scratch, "user_referrals")
 
 
+def test_one_damaged_file_of_a_table_stops(spark, tables, scratch):
+    refs = tables(spark)["user_referrals"]
+    folder = f"{scratch}/user_referrals.parquet"
+    refs.write.parquet(f"{folder}")
+    assert read_raw(spark, scratch, "user_referrals").count() == refs.count()
+    refs.drop("referrer_id").write.mode("append").parquet(folder)
+    with pytest.raises(RawSchemaError, match="referrer_id"):
+        read_raw(spark, scratch, "user_referrals")
+    log_folder = f"{scratch}/user_referral_logs.parquet"
+    for kind in ("long", "string"):
+        logs = tables(spark)["user_referral_logs"]
+        logs.withColumn("id", logs["id"].cast(kind)).write.mode("append").parquet(log_folder)
+    with pytest.raises(RawSchemaError, match="id"):
+        read_raw(spark, scratch, "user_referral_logs")
+
+
+def test_files_of_one_export_order_their_columns_differently(spark, scratch):
+    folder = os.path.join(scratch, "referral_rewards.csv")
+    os.mkdir(folder)
+    for name, text in (("a b", "id,reward_value,created_at,reward_type\n1,10,x,2\n"), ("c", "reward_type,created_at,id,reward_value\n3,y,2,20\n")):
+        with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8") as f:
+            f.write(text)
+    got = sorted(map(tuple, read_export(spark, scratch, "referral_rewards").collect()))
+    assert got == [("1", "10", "x", "2"), ("2", "20", "y", "3")]
+
+
 def test_verdict_changes_and_lead_conversion(spark, scratch):
     t = Tables()
     t.member("U1", expiry="2025-06-01")

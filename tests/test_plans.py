@@ -23,9 +23,9 @@ def read_schemas(df) -> dict[str, set[str]]:
 
     out = {}
     df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 1000)  # whole paths
-    for line in physical_plan(df).splitlines():
-        if found := re.search(r"FileScan parquet \[([^\]]*)\].*/([a-z_]+)\.par", line):
-            out.setdefault(found[2], set()).update(c.split("#")[0] for c in found[1].split(","))
+    scan = r"FileScan parquet \[([^\]]*)\].*?Location: [^\[]*\[[^\]]*/([a-z_]+)\.parquet"
+    for columns, table in re.findall(scan, physical_plan(df), re.S):
+        out.setdefault(table, set()).update(c.split("#")[0] for c in columns.split(","))
     return out
 
 
