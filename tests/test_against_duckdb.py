@@ -11,6 +11,7 @@ from clubflow.plans import (
     duplicate_members,
     enrich,
     fraud,
+    generations,
     leads,
     profiling,
     quality,
@@ -83,6 +84,7 @@ QUERIES = {
                                        sql.REFERRER_PAYMENT_ZONE_MISMATCH_SQL),
     "referral_fraud_signals": (fraud.referral_fraud_signals, fraud.REFERRAL_FRAUD_SIGNALS_SQL),
     "referral_bursts": (fraud.referral_bursts, fraud.REFERRAL_BURSTS_SQL),
+    "referral_generations": (generations.referral_generations, generations.REFERRAL_GENERATIONS_SQL),
     "reward_settlement": (settlement.reward_settlement, settlement.REWARD_SETTLEMENT_SQL),
     "lead_status_at_referral": (leads.lead_status_at_referral, leads.LEAD_STATUS_AT_REFERRAL_SQL),
     "duplicate_members": (duplicate_members.duplicate_members, duplicate_members.DUPLICATE_MEMBERS_SQL),
