@@ -19,6 +19,7 @@ from clubflow.plans import (
     rings,
     settlement,
     snapshots,
+    summary,
 )
 from clubflow.plans import sql_equivalents as sql
 from compare import diff, duck_connection
@@ -85,6 +86,7 @@ QUERIES = {
     "referral_fraud_signals": (fraud.referral_fraud_signals, fraud.REFERRAL_FRAUD_SIGNALS_SQL),
     "referral_bursts": (fraud.referral_bursts, fraud.REFERRAL_BURSTS_SQL),
     "referral_generations": (generations.referral_generations, generations.REFERRAL_GENERATIONS_SQL),
+    "referral_programme_summary": (summary.referral_programme_summary, summary.REFERRAL_PROGRAMME_SUMMARY_SQL),
     "reward_settlement": (settlement.reward_settlement, settlement.REWARD_SETTLEMENT_SQL),
     "lead_status_at_referral": (leads.lead_status_at_referral, leads.LEAD_STATUS_AT_REFERRAL_SQL),
     "duplicate_members": (duplicate_members.duplicate_members, duplicate_members.DUPLICATE_MEMBERS_SQL),
