@@ -1,7 +1,10 @@
-"""Subtotals of made-up report rows."""
+"""Subtotals and payout times of made-up referrals."""
 
 from __future__ import annotations
 
+from referral_rows import Tables, write_tables
+
+from clubflow.plans.report import reward_grant_latency
 from clubflow.plans.summary import summary_of
 
 SCHEMA = (
@@ -25,3 +28,18 @@ def test_subtotals(spark):
     assert got[None, None, None, False, True, True] == (1, 0, 1, 0, 1)
     assert got[None, "Online", "2025-01", True, False, False] == (3, 1, 2, 1, 1)
     assert summary_of(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_reward_grant_latency(spark, scratch):
+    t = Tables()
+    t.member("U1")
+    t.member("U2", club="RATU")
+    for day in range(1, 12):
+        t.referral(f"r{day}")
+        t.log(f"r{day}", at=f"2025-03-{10 + day}T05:00:00Z")
+    t.referral("refused")
+    t.log("refused", at="2025-06-01T00:00:00Z", granted="false")
+    t.referral("other_club", referrer="U2")
+    t.log("other_club", at="2025-03-10T06:00:00Z")
+    got = set(map(tuple, reward_grant_latency(spark, write_tables(t.frames(spark), scratch)).collect()))
+    assert got == {("MEKAR", 11, 1, 6, 10, 11), ("RATU", 1, 0, 0, 0, 0)}
