@@ -65,6 +65,14 @@ def _title(s: str) -> str:
     )
 
 
+def present_of(name: str) -> str:
+    """The value itself, or NULL where it is blank or the word ``null``."""
+    return f"CASE WHEN lower({_trim(name)}) NOT IN ('', 'null') THEN {name} END"
+
+
+instant_of, title_of = _ts, _title
+
+
 CLEAN_USER_REFERRALS_SQL = f"""
 SELECT {_ts('referral_at')} AS referral_at, {_nz('referral_id')} AS referral_id,
        {_nz('referee_id')} AS referee_id, {_nz('referee_name')} AS referee_name,
@@ -541,6 +549,11 @@ def conformed_table_sql(table: str) -> str:
     return f"SELECT {cols} FROM {table}"
 
 
+def conformed_columns(table: str) -> list[tuple[str, str]]:
+    """Names and profile types of a table's columns."""
+    return [(c.rstrip("*"), _conformed(c)[1]) for c in _RAW_LAYOUT[table]]
+
+
 CONFORM_TYPES_SQL = conformed_table_sql("user_logs")
 
 COERCE_NUMERIC_SQL = f"""

@@ -10,8 +10,10 @@ from clubflow.plans import (
     cleaning,
     duplicate_members,
     enrich,
+    erasure,
     fraud,
     generations,
+    grants,
     leads,
     profiling,
     quality,
@@ -20,6 +22,7 @@ from clubflow.plans import (
     settlement,
     snapshots,
     summary,
+    value_profile,
 )
 from clubflow.plans import sql_equivalents as sql
 from compare import diff, duck_connection
@@ -90,6 +93,12 @@ QUERIES = {
     "reward_settlement": (settlement.reward_settlement, settlement.REWARD_SETTLEMENT_SQL),
     "lead_status_at_referral": (leads.lead_status_at_referral, leads.LEAD_STATUS_AT_REFERRAL_SQL),
     "duplicate_members": (duplicate_members.duplicate_members, duplicate_members.DUPLICATE_MEMBERS_SQL),
+    "profile_links": (value_profile.profile_links, value_profile.PROFILE_LINKS_SQL),
+    "profile_dependencies": (value_profile.profile_dependencies, value_profile.PROFILE_DEPENDENCIES_SQL),
+    "top_values": (lambda spark, data_dir: value_profile.profile_distributions(spark, data_dir).drop(*value_profile.QUANTILES),
+                   value_profile.TOP_VALUES_SQL),
+    "reward_grant_audit": (grants.reward_grant_audit, grants.REWARD_GRANT_AUDIT_SQL),
+    "erase_deleted_members": (erasure.erase_deleted_members, erasure.ERASE_DELETED_MEMBERS_SQL),
 }
 
 
