@@ -7,7 +7,10 @@ vectors in the order of that bound until the k-th best exact score is at least
 the next bound. Nothing that could still enter the top k is skipped.
 
 Groups of queries meet every block by an equality join on the block number, so
-the work is spread over blocks and no side is broadcast.
+the work is spread over blocks and no side is broadcast. They do so in rounds,
+each over ``GROWTH`` times as many blocks as all before it. Blocks are random
+samples, so the k-th best row so far is a floor that only about ``GROWTH`` * k
+rows of the next round reach, and blocks return those alone.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from clubflow.llm.vectors import usable
 
 BLOCK = 2048
 CELL_BITS = 2  # a cell holds the integers that agree above their two lowest bits
+GROWTH = 8
+_LOWEST = np.iinfo(np.int64).min
 _EXACT_IN_FLOAT64 = 2.0**53
 
 
@@ -64,11 +69,18 @@ def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def best_in_block(
-    queries: np.ndarray, own: np.ndarray, ids: np.ndarray, cells: np.ndarray, exact: np.ndarray, k: int
+    queries: np.ndarray,
+    own: np.ndarray,
+    floors: np.ndarray,
+    ids: np.ndarray,
+    cells: np.ndarray,
+    exact: np.ndarray,
+    k: int,
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its k best rows of one block: (query row, rows, scores).
 
-    ``own[q]`` is the query's own row in this block, or -1.
+    ``own[q]`` is the query's own row in this block, or -1. ``floors[q]`` holds the
+    score and id of the k-th best row known so far; only better rows are returned.
     """
     half = ((1 << CELL_BITS) - 1) / 2
     centres = cells.astype(np.float64) * (1 << CELL_BITS) + half
@@ -76,26 +88,27 @@ def best_in_block(
     reach = np.abs(wide).sum(axis=1) * half
     bounds = wide @ centres.T + reach[:, None]
     bounds += np.abs(bounds) * 1e-9 + 1e-6  # rounding never lowers a bound
-    for q in range(len(queries)):
+    for q, (floor, floor_id) in enumerate(floors):
         bound = bounds[q]
         if own[q] >= 0:
             bound[own[q]] = -np.inf
-        left = len(ids) - (own[q] >= 0)
-        if left <= 0:
-            continue
-        order = np.argsort(-bound, kind="stable")[:left]
+        order = np.flatnonzero(bound >= floor)
+        order = order[np.argsort(-bound[order], kind="stable")]
         read, best, scores = 0, np.zeros(0, np.int64), np.zeros(0, np.int64)
         step = max(2 * k, 64)
-        while read < left:
+        while read < len(order):
             if len(best) == k and bound[order[read]] < scores[-1]:
                 break
             new = order[read : read + step]
             read += len(new)
-            best = np.concatenate([best, new])
-            scores = np.concatenate([scores, _scores(queries[q : q + 1], exact[new])[0]])
+            found = _scores(queries[q : q + 1], exact[new])[0]
+            better = (found > floor) | ((found == floor) & (ids[new] < floor_id))
+            best = np.concatenate([best, new[better]])
+            scores = np.concatenate([scores, found[better]])
             top = np.lexsort((ids[best], -scores))[:k]
             best, scores = best[top], scores[top]
-        yield q, best, scores
+        if len(best):
+            yield q, best, scores
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
@@ -138,11 +151,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
                     out.append((r.dims, r.block, ids.tobytes(), at.tobytes(), _narrow(asked)))
             yield pd.DataFrame(out, columns=["dims", "home", "query_ids", "rows", "queries"])
 
-    queries = blocks.select("dims", "block", "ids", "asks", "exact").mapInPandas(
-        pick, "dims int, home int, query_ids binary, rows binary, queries binary"
-    )
-    meetings = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(
-        blocks.select("dims", "block", "ids", "cells", "exact"), ["dims", "block"]
+    queries = written(
+        blocks.select("dims", "block", "ids", "asks", "exact").mapInPandas(
+            pick, "dims int, home int, query_ids binary, rows binary, queries binary"
+        ),
+        "topk-queries",
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,25 +165,45 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
                 asking = _wide(r["queries"], len(asked), r["dims"])
                 own = np.frombuffer(r["rows"], np.int64) if r["home"] == r["block"] else np.full(len(asked), -1)
                 cells, exact = (_wide(r[c], len(ids), r["dims"]) for c in ("cells", "exact"))
-                found = list(best_in_block(asking, own, ids, cells, exact, k))
+                floors = np.full((len(asked), 2), _LOWEST)
+                if r["floor_rows"]:
+                    at = np.searchsorted(np.frombuffer(r["rows"], np.int64), r["floor_rows"])
+                    floors[at] = np.column_stack([r["floor_scores"], r["floor_ids"]])
+                found = list(best_in_block(asking, own, floors, ids, cells, exact, k))
                 if found:
                     counts = [len(rows) for _, rows, _ in found]
                     which = np.repeat([q for q, _, _ in found], counts)
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(asked[which]),
+                            pa.array(np.full(len(which), r["dims"], np.int32)),
                             pa.array(np.full(len(which), r["home"], np.int32)),
                             pa.array(np.frombuffer(r["rows"], np.int64)[which]),
                             pa.array(ids[np.concatenate([rows for _, rows, _ in found])]),
                             pa.array(np.concatenate([scores for _, _, scores in found])),
                         ],
-                        ["query_id", "home", "row", "vec_id", "score"],
+                        ["query_id", "dims", "home", "row", "vec_id", "score"],
                     )
 
-    best = meetings.mapInArrow(search, "query_id long, home int, row long, vec_id long, score long")
-    order = Window.partitionBy("query_id", "home", "row").orderBy(F.desc("score"), "vec_id")
-    return (
-        best.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    found_schema = "query_id long, dims int, home int, row long, vec_id long, score long"
+    order = Window.partitionBy("query_id", "dims", "home", "row").orderBy(F.desc("score"), "vec_id")
+    best = vectors.sparkSession.createDataFrame([], f"{found_schema}, rank int")
+    done = 0
+    while done < n_blocks:
+        until = min(n_blocks, max(1, done * GROWTH))
+        floors = (
+            best.where(F.col("rank") == k)
+            .groupBy("dims", "home")
+            .agg(F.collect_list(F.struct("row", "score", "vec_id")).alias("f"))  # at most a block's rows
+            .select("dims", "home", F.col("f.row").alias("floor_rows"), F.col("f.score").alias("floor_scores"),
+                    F.col("f.vec_id").alias("floor_ids"))
+        )
+        meetings = (
+            queries.join(floors, ["dims", "home"], "left")
+            .withColumn("block", F.explode(F.sequence(F.lit(done), F.lit(until - 1))))
+            .join(blocks.select("dims", "block", "ids", "cells", "exact"), ["dims", "block"])
+        )
+        found = best.drop("rank").unionByName(meetings.mapInArrow(search, found_schema))
+        best = written(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "topk-best")
+        done = until
+    return best.select("query_id", "rank", "vec_id", "score")
