@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from clubflow.llm.common import reshuffled, written
 from clubflow.operators.components import connected_components
+from clubflow.operators.lookup import never_broadcast
 
 HASH_SEED = 42
 # Shingles hashed at a time: bounds the memory a very long text needs.
@@ -90,7 +91,7 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     a, b = index.alias("a"), index.alias("b")
     near = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits
     same_entry = (F.col("a.positions") == F.col("b.positions")) & (F.col("a.bytes") == F.col("b.bytes"))
-    return a.join(b, same_entry & (F.col("a.fp") < F.col("b.fp")) & near).select(
+    return never_broadcast(a).join(b, same_entry & (F.col("a.fp") < F.col("b.fp")) & near).select(
         F.col("a.fp").alias("a"), F.col("b.fp").alias("b")
     )
 

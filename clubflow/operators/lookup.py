@@ -21,6 +21,16 @@ def reshuffled(left: Column, right: Column) -> Column:
     return (left == right) & (F.hash(left) == F.hash(right))
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that always shuffles.
+
+    Spark estimates the size of exploded rows from the rows before ``explode``.
+    Below the broadcast limit it would gather all of them, many times the
+    estimate, in the driver's memory.
+    """
+    return df.hint("merge")
+
+
 def left_lookup(left: DataFrame, right: DataFrame, on: Column | str | list[str]) -> DataFrame:
     """Left outer join that keeps every left row.
 

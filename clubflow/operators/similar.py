@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubflow.operators.lookup import never_broadcast
+
 
 def one_edit_apart(texts: DataFrame, column: str) -> DataFrame:
     """Pairs (a, b) of the distinct texts in ``column`` that one insertion, deletion or replacement turns into the other.
@@ -26,7 +28,7 @@ def one_edit_apart(texts: DataFrame, column: str) -> DataFrame:
         " xxhash64(if(i = 0, text, concat(substring(text, 1, i - 1), substring(text, i + 1)))))))"
     )
     cuts = distinct.select("id", cut.alias("cut"))
-    met = cuts.select(F.col("id").alias("a"), "cut").join(cuts.select(F.col("id").alias("b"), "cut"), "cut")
+    met = never_broadcast(cuts.select(F.col("id").alias("a"), "cut")).join(cuts.select(F.col("id").alias("b"), "cut"), "cut")
     found = met.where("a < b").select("a", "b").distinct()
     for side in ("a", "b"):
         of = distinct.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))

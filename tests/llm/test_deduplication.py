@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 from conftest import DOC_SCHEMA
+from pyspark.sql import functions as F
 
 from clubflow.llm import embedding_dedup, line_dedup, mixing, passage_dedup, queries, simhash
 
@@ -94,7 +95,7 @@ def test_windows_marked_early_spread_over_all_buckets():
     sent = defaultdict(int)
     for batch in passage_dedup._bundle(copies, buckets):
         for row in batch.to_pylist():
-            sent[row["bucket"]] += len(row["docs"]) // 8
+            sent[row["bucket"]] += len(row["starts"]) // 4
     assert sum(sent.values()) == n_docs * n_windows
     assert max(sent.values()) < 4 * n_docs * n_windows / buckets
 
@@ -106,6 +107,12 @@ def test_removed_passages_are_maximal_intervals(spark):
     assert got == {1: [], 2: [[1, 26], [27, 52]]}
 
 
+def test_fingerprint_index_is_never_broadcast(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fp"))
+    plan = simhash.linked_fingerprints(prints, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_simhash_matches_brute_force(spark, small_dir, odd_docs):
     for rows in (odd_docs, table_rows(spark, small_dir, "documents")):
         got = simhash.near_duplicates(spark.createDataFrame(rows, DOC_SCHEMA)).collect()
