@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clubflow.llm.common import written
 from clubflow.llm.vectors import usable
+from clubflow.operators.lookup import never_broadcast
 
 BLOCK = 2048
 CELL_BITS = 2  # a cell holds the integers that agree above their two lowest bits
@@ -198,9 +199,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
             .select("dims", "home", F.col("f.row").alias("floor_rows"), F.col("f.score").alias("floor_scores"),
                     F.col("f.vec_id").alias("floor_ids"))
         )
+        spread = queries.join(floors, ["dims", "home"], "left").withColumn(
+            "block", F.explode(F.sequence(F.lit(done), F.lit(until - 1)))
+        )
         meetings = (
-            queries.join(floors, ["dims", "home"], "left")
-            .withColumn("block", F.explode(F.sequence(F.lit(done), F.lit(until - 1))))
+            never_broadcast(spread)
             .join(blocks.select("dims", "block", "ids", "cells", "exact"), ["dims", "block"])
         )
         found = best.drop("rank").unionByName(meetings.mapInArrow(search, found_schema))

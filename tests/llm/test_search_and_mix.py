@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from fractions import Fraction
 
@@ -40,6 +41,23 @@ def test_top_k_matches_brute_force(spark, small_dir, monkeypatch):
         assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_top_k_never_broadcasts_queries_repeated_for_each_block(spark, monkeypatch):
+    plans, store = [], topk.written
+
+    def noted(df, name):
+        if name == "topk-best":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(topk, "BLOCK", 64)
+    monkeypatch.setattr(topk, "written", noted)
+    vectors = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.rand(1), F.rand(2)).alias("embedding"))
+    assert topk.top_k(vectors, F.col("vec_id") % 20 == 0).count() == 200
+    assert plans
+    for plan in plans:
+        assert re.search(r"SortMergeJoin \[dims#\d+, block#\d+\]", plan)
+
+
 def test_top_k_of_an_empty_table(spark):
     assert topk.top_k(spark.createDataFrame([], "vec_id long, embedding array<float>, block int"), F.lit(True)).count() == 0
 
