@@ -30,6 +30,12 @@ def test_subtotals(spark):
     assert summary_of(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_subtotals_do_not_copy_rows_for_each_subset(spark):
+    counted = summary_of(spark.createDataFrame([("r", "u", "e", "A", "Online", "2025-01", True)], SCHEMA))
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_reward_grant_latency(spark, scratch):
     t = Tables()
     t.member("U1")
