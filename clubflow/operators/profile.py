@@ -2,10 +2,13 @@
 
 For every column: its type, the table's row count, missing values, distinct
 values (exact or estimated) and, for orderable non-text columns, the minimum
-and maximum as text. A table is profiled in one aggregation; Spark runs the
-per-column aggregates with partial aggregation on the map side, and the one
-result row is unpivoted with ``inline`` on the executors, so nothing is
-collected to the driver.
+and maximum as text. Spark runs the per-column aggregates with partial
+aggregation on the map side, and the one result row is unpivoted with
+``inline`` on the executors, so nothing is collected to the driver.
+
+Exact distinct counts group short (column, value) entries. Several
+``count(DISTINCT)`` in one aggregation would group by all columns at once,
+with an entry as wide as the row for every value of every column.
 
 Very wide tables are profiled in column batches (``batch_size``) so one
 aggregation never plans hundreds of distinct counts at once; batches are
@@ -46,6 +49,17 @@ def sketch_input_sql(e: str, dt: T.DataType) -> str:
     return f"CAST({e} AS STRING)"
 
 
+def _entry_sql(e: str, dt: T.DataType) -> str | None:
+    """The value as text that differs exactly where values do; None for types without such a text."""
+    if isinstance(dt, (T.FloatType, T.DoubleType)):
+        return f"CAST({e} + 0.0D AS STRING)"  # one text for both zeros
+    if isinstance(dt, T.TimestampType):
+        return f"CAST(unix_micros({e}) AS STRING)"  # a wall clock can show one hour twice
+    if dt == T.StringType():
+        return e
+    return f"CAST({e} AS STRING)" if has_range(dt) else None
+
+
 def _profile_batch(
     df: DataFrame, table_name: str, fields: list[T.StructField], distinct: str, lg_k: int
 ) -> DataFrame:
@@ -53,13 +67,21 @@ def _profile_batch(
     entries = []
     distinct_name = "distinct_count" if distinct == "exact" else "distinct_estimate"
     distinct_type = "BIGINT" if distinct == "exact" else "DOUBLE"
+    values, counts = [], []
     for i, f in enumerate(fields):
         e = name_sql(f.name)
-        if distinct == "exact":
+        text = _entry_sql(e, f.dataType)
+        if distinct == "exact" and text:
+            values.append(f"named_struct('i', {i}, 'v', {text})")
+            counts.append(f"count_if(i = {i}) AS __d{i}")
+            d = None
+        elif distinct == "exact":
             d = f"count(DISTINCT {e})"
         else:
             d = f"hll_sketch_estimate(hll_sketch_agg({sketch_input_sql(e, f.dataType)}, {int(lg_k)}))"
-        aggs += [f"count({e}) AS __n{i}", f"{d} AS __d{i}"]
+        aggs.append(f"count({e}) AS __n{i}")
+        if d:
+            aggs.append(f"{d} AS __d{i}")
         if has_range(f.dataType):
             aggs += [f"CAST(min({e}) AS STRING) AS __lo{i}", f"CAST(max({e}) AS STRING) AS __hi{i}"]
             lo, hi = f"__lo{i}", f"__hi{i}"
@@ -71,7 +93,11 @@ def _profile_batch(
             f"'null_count', __rows - __n{i}, '{distinct_name}', CAST(__d{i} AS {distinct_type}), "
             f"'min_value', {lo}, 'max_value', {hi})"
         )
-    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))")
+    found = df.selectExpr(*aggs)
+    if values:
+        distinct_values = df.selectExpr(f"inline(array({', '.join(values)}))").where("v IS NOT NULL").distinct()
+        found = found.crossJoin(distinct_values.selectExpr(*counts))  # one row each
+    return found.selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def profile_table(
