@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clubflow.operators.latest import latest_per_key
 from clubflow.operators.lookup import guarded_left_join, reshuffled
+from clubflow.session import prepare_session
 
 KEYS = st.sampled_from(["a", "b", "c", "null", None])
 ROWS = st.lists(st.tuples(KEYS, st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 5)), max_size=25)
@@ -49,3 +50,19 @@ def test_hot_key_join_shuffles_both_sides_even_after_grouping(spark):
     # One shuffle for the grouping and one for each side of the join.
     assert plan.count("Exchange hashpartitioning") == 3
     assert joined.count() == 100
+
+
+def test_frequent_key_is_split_before_one_task_reads_hundreds_of_megabytes(spark):
+    prepare_session(spark)
+    # Made-up payments: half have the text null as their id, about 75 MB in one of the tasks.
+    left = spark.range(0, 2_400_000, 1, 8).selectExpr("if(id % 2 = 0, 'null', sha2(string(id), 256)) as k", "sha2(string(-id), 256) as v")
+    right = spark.range(1000).selectExpr("sha2(string(id), 256) as of")
+    joined = left.hint("merge").join(right, left["k"] == right["of"], "left").select(F.count("v"), F.count("of"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert joined.collect() == [(2_400_000, 500)]
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
