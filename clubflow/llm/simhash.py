@@ -113,12 +113,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))
     distinct = written(prints.groupBy("fp").agg(first.alias("first")), "simhash-distinct")
     groups = connected_components(linked_fingerprints(distinct.select("fp"), max_bits))
-    rooted = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
+    # Each of these joins has a row per fingerprint on both sides: more than the driver should hold.
+    rooted = distinct.join(never_broadcast(groups.withColumnRenamed("node", "fp")), "fp", "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("root")
     )
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    answer = rooted.select(F.col("fp").alias("of"), "root").join(firsts, "root").select("of", "first")
-    return prints.join(answer, reshuffled(F.col("fp"), F.col("of"))).select(
+    answer = rooted.select(F.col("fp").alias("of"), "root").join(never_broadcast(firsts), "root").select("of", "first")
+    return prints.join(never_broadcast(answer), reshuffled(F.col("fp"), F.col("of"))).select(
         "doc_id",
         "text_key",
         "fp",

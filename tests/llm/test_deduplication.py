@@ -113,6 +113,12 @@ def test_fingerprint_index_is_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_duplicates_of_many_documents_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "d e f")], "doc_id long, text string")
+    plan = simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_simhash_matches_brute_force(spark, small_dir, odd_docs):
     for rows in (odd_docs, table_rows(spark, small_dir, "documents")):
         got = simhash.near_duplicates(spark.createDataFrame(rows, DOC_SCHEMA)).collect()
