@@ -79,7 +79,7 @@ def batch_stats(table: str, typed: DataFrame) -> DataFrame:
 
 
 def batch_values(table: str, typed: DataFrame) -> DataFrame:
-    """Distinct ``(table, column, value)`` of a batch; map-side partial aggregation dedups early.
+    """``(table, column, value)`` of every non-missing value of a batch, repeats included.
 
     Values are keyed by their text form, which is equal exactly when the
     typed values are equal (instants keep every fraction digit).
@@ -89,7 +89,7 @@ def batch_values(table: str, typed: DataFrame) -> DataFrame:
         for f in typed.schema.fields
     )
     long = typed.selectExpr(f"inline(array({entries}))").where("value IS NOT NULL")
-    return long.selectExpr(f"{lit_sql(table)} AS table_name", "column_name", "value").distinct()
+    return long.selectExpr(f"{lit_sql(table)} AS table_name", "column_name", "value")
 
 
 def apply_batch(
@@ -105,7 +105,8 @@ def apply_batch(
     typed = {t: conform_table(df, t) for t, df in raw.items()}
     stats = reduce(DataFrame.unionByName, [batch_stats(t, df) for t, df in typed.items()])
     changelog.write_batch(stats, _stats_root(root), batch_id)
-    new_values = reduce(DataFrame.unionByName, [batch_values(t, df) for t, df in typed.items()])
+    # Made distinct after the union: the comparison with earlier values then needs no second shuffle.
+    new_values = reduce(DataFrame.unionByName, [batch_values(t, df) for t, df in typed.items()]).distinct()
     earlier = changelog.read_batches(spark, _values_root(root), VALUES_SCHEMA, batch_id - 1)
     if earlier is not None:
         seen = earlier.drop(changelog.BATCH)
